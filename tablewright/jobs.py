@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.plans import property_cleaning as pc
+from tablewright.plans import property_load as pl
 from tablewright.plans import sales_analysis as sa
 from tablewright.session import ensure_utc, new_run_dir
 from tablewright.sources.tables import read_table, table_path
@@ -204,3 +205,35 @@ def order_lines_describe(spark, data_dir):
 
 def order_lines_preview(spark, data_dir):
     return sa.order_lines_preview(_lines(spark, data_dir))
+
+
+# ------------------------------------------------- property CSV exports
+
+def _csv_lines(spark, data_dir):
+    return read_table(spark, data_dir, "property_sale_csv")
+
+
+def load_property_sales_csv(spark, data_dir, output_dir=None):
+    """Run the CSV load; typed table, quarantine and report go under ``output_dir``."""
+    out = output_dir or new_run_dir(spark, "load-property-csv")
+    return pl.run_load_property_sales_csv(
+        spark, table_path(data_dir, "property_sale_csv"), f"{out}/property_sales",
+        f"{out}/rejected_lines", f"{out}/malformed_numbers")
+
+
+def property_csv_rejects(spark, data_dir):
+    return pl.rejected_lines(_csv_lines(spark, data_dir))
+
+
+def property_csv_malformed_numbers(spark, data_dir):
+    return pl.malformed_numbers(_csv_lines(spark, data_dir))
+
+
+def merge_csv_batch_into_clean_sales(spark, data_dir, output_dir=None):
+    """Clean the held sale records, then upsert the CSV batch into that table."""
+    out = output_dir or new_run_dir(spark, "merge-csv-batch")
+    held = table_path(data_dir, "property_sales")
+    pc.run_clean_property_sales(spark, held, f"{out}/clean_before", f"{out}/work")
+    return pl.run_merge_csv_batch(
+        spark, held, f"{out}/clean_before", table_path(data_dir, "property_sale_csv"),
+        f"{out}/records", f"{out}/clean", f"{out}/rejected_lines")

@@ -103,15 +103,16 @@ def peer_value_pairs(df: DataFrame, key: str, value: str) -> DataFrame:
             .select(key, f"a_{value}", f"b_{value}"))
 
 
-def keep_first(df: DataFrame, key: Column, order_col: str) -> DataFrame:
-    """One row per ``key`` value: the row with the lowest ``order_col``.
+def keep_first(df: DataFrame, key: Column, order_by: str | Sequence[str]) -> DataFrame:
+    """One row per ``key`` value: the row that sorts first by ``order_by``.
 
-    ``min`` over a struct that starts with the order column picks the whole
-    row; the aggregate is reduced map-side, so heavily repeated keys cost no
-    more than others.  ``order_col`` must be unique for the choice to be
-    deterministic.
+    ``min`` over a struct that starts with the ordering columns picks the
+    whole row; the aggregate is reduced map-side, so heavily repeated keys
+    cost no more than others.  The ordering columns should be unique for the
+    choice to be deterministic.
     """
-    cols = [order_col] + [c for c in df.columns if c != order_col]
+    order = [order_by] if isinstance(order_by, str) else list(order_by)
+    cols = order + [c for c in df.columns if c not in order]
     best = F.min(F.struct(*[F.col(f"`{c}`") for c in cols])).alias("_row")
     return (df.groupBy(key.alias("_key")).agg(best)
             .select(*[F.col(f"_row.`{c}`").alias(c) for c in df.columns]))
