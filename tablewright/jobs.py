@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.plans import property_cleaning as pc
 from tablewright.plans import property_load as pl
 from tablewright.plans import sales_analysis as sa
+from tablewright.plans import workbook_load as wl
+from tablewright.sources import archives
 from tablewright.session import ensure_utc, new_run_dir
 from tablewright.sources.tables import read_table, table_path
 
@@ -237,3 +239,30 @@ def merge_csv_batch_into_clean_sales(spark, data_dir, output_dir=None):
     return pl.run_merge_csv_batch(
         spark, held, f"{out}/clean_before", table_path(data_dir, "property_sale_csv"),
         f"{out}/records", f"{out}/clean", f"{out}/rejected_lines")
+
+
+# ------------------------------------------------ order-line workbooks
+
+def _files(spark, data_dir):
+    return read_table(spark, data_dir, "order_workbook_files")
+
+
+def _spread(spark):
+    return spark.sparkContext.defaultParallelism
+
+
+def list_archive_members(spark, data_dir):
+    return archives.list_archive_members(_files(spark, data_dir), _spread(spark))
+
+
+def unreadable_workbook_archives(spark, data_dir):
+    return wl.unreadable_workbook_archives(_files(spark, data_dir), _spread(spark))
+
+
+def load_order_workbooks(spark, data_dir, output_dir=None):
+    """Run the workbook load; the typed table and quarantine go under ``output_dir``."""
+    ensure_utc(spark)
+    out = output_dir or new_run_dir(spark, "load-order-workbooks")
+    return wl.run_load_order_workbooks(
+        spark, table_path(data_dir, "order_workbook_files"), f"{out}/order_lines",
+        f"{out}/unreadable_files", f"{out}/work", _spread(spark))
