@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.plans import property_cleaning as pc
 from tablewright.plans import property_load as pl
 from tablewright.plans import sales_analysis as sa
+from tablewright.plans import feed as fd
 from tablewright.plans import workbook_load as wl
 from tablewright.sources import archives
 from tablewright.session import ensure_utc, new_run_dir
-from tablewright.sources.tables import read_table, table_path
+from tablewright.sources.tables import read_table, stream_table, table_path
+from tablewright.streaming import feed as feed_stream
+from tablewright.streaming import landing
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,3 +269,76 @@ def load_order_workbooks(spark, data_dir, output_dir=None):
     return wl.run_load_order_workbooks(
         spark, table_path(data_dir, "order_workbook_files"), f"{out}/order_lines",
         f"{out}/unreadable_files", f"{out}/work", _spread(spark))
+
+
+# ------------------------------------------------------------ till feed
+
+def _feed(spark, data_dir):
+    ensure_utc(spark)
+    return read_table(spark, data_dir, "order_line_feed")
+
+
+def feed_delivery_audit(spark, data_dir):
+    return fd.delivery_audit(_feed(spark, data_dir))
+
+
+def merge_feed_into_order_lines(spark, data_dir):
+    return fd.merge_feed_into_order_lines(
+        _lines(spark, data_dir), _feed(spark, data_dir), read_table(spark, data_dir, "pizza_menu"))
+
+
+def ingest_order_feed_stream(spark, data_dir, run_dir=None):
+    """Stream the feed into the current order-line table and return it."""
+    ensure_utc(spark)
+    run = run_dir or new_run_dir(spark, "feed-current-lines")
+    feed_stream.run_current_lines(stream_table(spark, data_dir, "order_line_feed"),
+                                  f"{run}/out", f"{run}/checkpoint")
+    return feed_stream.current_order_lines(spark, f"{run}/out")
+
+
+def _rollups(spark, data_dir, run_dir):
+    ensure_utc(spark)
+    run = run_dir or new_run_dir(spark, "feed-rollups")
+    feed_stream.run_feed_rollups(stream_table(spark, data_dir, "order_line_feed"),
+                                 f"{run}/out", f"{run}/checkpoint")
+    return f"{run}/out"
+
+
+def stream_units_by_hour(spark, data_dir, run_dir=None):
+    return feed_stream.units_by_hour(spark, _rollups(spark, data_dir, run_dir))
+
+
+def stream_monthly_sales(spark, data_dir, run_dir=None):
+    return feed_stream.monthly_sales(spark, _rollups(spark, data_dir, run_dir))
+
+
+def stream_top_sellers(spark, data_dir, run_dir=None):
+    return feed_stream.top_sellers(spark, _rollups(spark, data_dir, run_dir))
+
+
+def late_feed_lines(spark, data_dir, run_dir=None, max_delay_seconds=3600):
+    """Stream the feed and quarantine late deliveries; return the quarantine table."""
+    ensure_utc(spark)
+    run = run_dir or new_run_dir(spark, "feed-late-lines")
+    query = feed_stream.start_late_quarantine(
+        stream_table(spark, data_dir, "order_line_feed"), f"{run}/late_lines",
+        f"{run}/checkpoint", max_delay_seconds)
+    feed_stream.run_to_end(query)
+    return spark.read.parquet(f"{run}/late_lines")
+
+
+# ------------------------------------------------------ landing streams
+
+def stream_load_order_workbooks(spark, data_dir, run_dir=None):
+    ensure_utc(spark)
+    run = run_dir or new_run_dir(spark, "workbook-landing")
+    landing.run_workbook_landing(stream_table(spark, data_dir, "order_workbook_files"),
+                                 f"{run}/out", f"{run}/checkpoint", _spread(spark))
+    return landing.landed_order_lines(spark, f"{run}/out")
+
+
+def stream_load_property_csv(spark, data_dir, run_dir=None):
+    run = run_dir or new_run_dir(spark, "csv-landing")
+    landing.run_csv_landing(stream_table(spark, data_dir, "property_sale_csv"),
+                            f"{run}/out", f"{run}/checkpoint")
+    return landing.landed_records(spark, f"{run}/out")
