@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.plans import property_cleaning as pc
 from tablewright.plans import property_load as pl
 from tablewright.plans import sales_analysis as sa
+from tablewright.plans import sales_report
 from tablewright.plans import feed as fd
 from tablewright.plans import workbook_load as wl
 from tablewright.sources import archives
@@ -342,3 +343,13 @@ def stream_load_property_csv(spark, data_dir, run_dir=None):
     landing.run_csv_landing(stream_table(spark, data_dir, "property_sale_csv"),
                             f"{run}/out", f"{run}/checkpoint")
     return landing.landed_records(spark, f"{run}/out")
+
+
+def pizza_sales_eda_report(spark, data_dir, run_dir=None):
+    """Ingest the workbooks, combine with the held order lines, answer every question."""
+    ensure_utc(spark)
+    run = run_dir or new_run_dir(spark, "eda-report")
+    return sales_report.run_eda_report(
+        spark, table_path(data_dir, "order_workbook_files"),
+        table_path(data_dir, "pizza_order_lines"), f"{run}/work", f"{run}/report",
+        _spread(spark))
