@@ -144,5 +144,4 @@ def rank_in_groups(df: DataFrame, group: str, order_col: str, name: str = "rn",
     inner = Window.partitionBy(group, "_cell").orderBy(order_col)
     numbered = cells.withColumn("_inner", F.row_number().over(inner))
     return (numbered.join(offsets, [group, "_cell"], "inner")
-            .withColumn(name, (F.col("_offset") + F.col("_inner")).cast("int"))
-            .drop("_cell", "_inner", "_offset"))
+            .select(*df.columns, (F.col("_offset") + F.col("_inner")).cast("int").alias(name)))
