@@ -10,15 +10,16 @@ Two streaming queries read the feed:
   them under the batch id, and the current order-line table is the latest
   version of each line.  Everything stays on the JVM.
 
-* **rollups** - a stateful operator (``applyInPandasWithState``) keyed by
-  ``order_details_id`` holds the current version and, for every line a
-  micro-batch touches, emits a retraction (-1) of the version it held and an
-  insertion (+1) of the new one.  Redeliveries cancel out, amendments
+* **rollups** - a stateful processor (``transformWithStateInPandas``) holds
+  every line's current version in a map state, the lines spread over a
+  fixed number of hash buckets, and for every line a micro-batch touches
+  emits a retraction (-1) of the version it held and an insertion (+1) of
+  the new one.  Redeliveries cancel out, amendments
   replace old values, late deliveries apply whenever they arrive.  Each
   batch's changes are summed into small delta tables (lines and units per
   order date and hour, per month and order, per product) whose running sums
-  are the current counts.  Work per batch is proportional to the batch; the
-  Python operator costs about a millisecond per touched line and task.
+  are the current counts.  Work per batch is proportional to the batch: one
+  Python call per touched bucket and one map-state lookup per touched line.
 
 Sinks write each micro-batch under its batch id, so a batch replayed after a
 restart replaces its own output and nothing is counted twice.
@@ -33,7 +34,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from tablewright.functions import month_name
 from tablewright.operators.aggregates import top_k
@@ -60,35 +61,75 @@ MONTHLY_SCHEMA = "month string, order_id bigint, d_lines bigint, d_units bigint,
 PRODUCT_SCHEMA = "pizza_id string, d_lines bigint, d_units bigint"
 
 
-def _track_line(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Fold a micro-batch of one line's deliveries into its current version."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["arrived_at", "feed_seq"], kind="mergesort")
-    latest = rows.iloc[-1]
-    new = {f: latest[f] for f in VERSION_FIELDS}
-    deliveries = len(rows)
-    out = []
-    if state.exists:
-        old = dict(zip(VERSION_FIELDS + ["deliveries"], state.get))
-        deliveries += int(old["deliveries"])
-        if (pd.Timestamp(old["arrived_at"]), old["feed_seq"]) > (
-                pd.Timestamp(new["arrived_at"]), new["feed_seq"]):
-            new = {f: old[f] for f in VERSION_FIELDS}
-        out.append({"order_details_id": key[0], "sign": -1, **{f: old[f] for f in VERSION_FIELDS},
-                    "deliveries": int(old["deliveries"])})
-    out.append({"order_details_id": key[0], "sign": 1, **new, "deliveries": deliveries})
-    state.update(tuple(new[f] for f in VERSION_FIELDS) + (deliveries,))
-    frame = pd.DataFrame(out, columns=CHANGE_COLUMNS)
-    frame["order_ts"] = pd.to_datetime(frame["order_ts"])
-    frame["arrived_at"] = pd.to_datetime(frame["arrived_at"])
-    yield frame
-
-
-def feed_changes(feed_stream: DataFrame) -> DataFrame:
+# Lines are spread over this many state groups; each group keeps one map
+# entry per line, so a micro-batch costs one Python call per group it
+# touches rather than one per line.
+DEFAULT_STATE_BUCKETS = 1024
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def _naive(ts):
+    """A pandas Timestamp without zone (UTC wall time), or None."""
+    if ts is None or (not isinstance(ts, pd.Timestamp) and pd.isna(ts)):
+        return None
+    ts = pd.Timestamp(ts)
+    return ts.tz_convert("UTC").tz_localize(None) if ts.tzinfo is not None else ts
+
+
+class LineVersionTracker(StatefulProcessor):
+    """Keeps each line's current version in a map state of its bucket.
+
+    For every line in a micro-batch the latest of its new deliveries (by
+    ``arrived_at``, then ``feed_seq``) is compared with the version held; the
+    later one becomes current.  The held version is emitted with sign -1 and
+    the current one with sign +1, together with the running delivery count.
+    """
+
+    def init(self, handle) -> None:
+        self.lines = handle.getMapState("lines", "order_details_id bigint", STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True)
+        batch = batch.sort_values(["order_details_id", "arrived_at", "feed_seq"], kind="mergesort")
+        out = []
+        for line_id, group in batch.groupby("order_details_id", sort=False):
+            last = group.iloc[-1]
+            new = [last[f] for f in VERSION_FIELDS]
+            new[3], new[5] = _naive(new[3]), _naive(new[5])
+            deliveries = len(group)
+            held = self.lines.getValue((int(line_id),))
+            if held is not None:
+                old = list(held)
+                old[3], old[5] = _naive(old[3]), _naive(old[5])
+                deliveries += int(old[7])
+                if (old[5], old[6]) > (new[5], new[6]):
+                    new = old[:7]
+                out.append([int(line_id), -1] + old[:7] + [int(old[7])])
+            out.append([int(line_id), 1] + new + [deliveries])
+            self.lines.updateValue((int(line_id),), tuple(new) + (deliveries,))
+        yield pd.DataFrame(out, columns=CHANGE_COLUMNS)
+
+    def close(self) -> None:
+        pass
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Select the RocksDB state store, which the map state needs, unless the
+    session already names a provider of its own."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, DEFAULT_PROVIDER) == DEFAULT_PROVIDER:
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
+def feed_changes(feed_stream: DataFrame, buckets: int = DEFAULT_STATE_BUCKETS) -> DataFrame:
     """The signed change stream of current line versions."""
-    return feed_stream.select("order_details_id", *VERSION_FIELDS).groupBy(
-        "order_details_id").applyInPandasWithState(
-        _track_line, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    use_rocksdb_state(feed_stream.sparkSession)
+    keyed = feed_stream.select("order_details_id", *VERSION_FIELDS).withColumn(
+        "_bucket", F.pmod(F.xxhash64("order_details_id"), F.lit(buckets)))
+    return keyed.groupBy("_bucket").transformWithStateInPandas(
+        LineVersionTracker(), CHANGE_SCHEMA, "Append", "None")
 
 
 def _signed(col: str):
