@@ -213,6 +213,14 @@ def order_lines_preview(spark, data_dir):
     return sa.order_lines_preview(_lines(spark, data_dir))
 
 
+def discounted_order_lines(spark, data_dir):
+    return sa.discounted_order_lines(_lines(spark, data_dir))
+
+
+def pizza_name_variants(spark, data_dir):
+    return sa.pizza_name_variants(_lines(spark, data_dir))
+
+
 # ------------------------------------------------- property CSV exports
 
 def _csv_lines(spark, data_dir):

@@ -175,6 +175,29 @@ def order_lines_preview(lines: DataFrame, n: int = 5) -> DataFrame:
     return lines.select(*ORDER_LINE_COLUMNS).orderBy("order_details_id").limit(n)
 
 
+def discounted_order_lines(lines: DataFrame) -> DataFrame:
+    """Lines whose total differs from unit price times quantity, with the
+    difference (positive for a discount).  Lines missing any of the three
+    values are left out."""
+    expected = (F.col("unit_price") * F.col("quantity")).cast("decimal(22,2)")
+    return (lines.where(F.col("unit_price").isNotNull() & F.col("quantity").isNotNull()
+                        & F.col("total_price").isNotNull() & (F.col("total_price") != expected))
+            .select("order_details_id", "order_id", "pizza_id", "quantity", "unit_price",
+                    "total_price", (expected - F.col("total_price")).cast("decimal(22,2)")
+                    .alias("discount")))
+
+
+def pizza_name_variants(lines: DataFrame) -> DataFrame:
+    """Product ids whose name is written more than one way (case, spaces),
+    with the lines per spelling; each spelling forms its own group in the
+    seller rankings, which compare names exactly."""
+    counts = (lines.where(F.col("pizza_id").isNotNull() & F.col("pizza_name").isNotNull())
+              .groupBy("pizza_id", "pizza_name").agg(F.count(F.lit(1)).alias("n_lines")))
+    spread = counts.groupBy("pizza_id").agg(F.count(F.lit(1)).alias("_spellings")) \
+        .where(F.col("_spellings") > 1)
+    return counts.join(spread, "pizza_id", "left_semi")
+
+
 # ------------------------------------------------------- reference SQL
 
 _CAL_SQL = """
@@ -312,3 +335,17 @@ def _describe_sql(table: str, columns: list[str]) -> str:
 
 
 ORDER_LINES_DESCRIBE_SQL = _describe_sql("pizza_order_lines", ORDER_LINE_NUMERIC)
+
+DISCOUNTED_ORDER_LINES_SQL = """
+SELECT order_details_id, order_id, pizza_id, quantity, unit_price, total_price,
+       CAST(unit_price * quantity AS DECIMAL(22,2)) - total_price AS discount
+FROM pizza_order_lines
+WHERE unit_price IS NOT NULL AND quantity IS NOT NULL AND total_price IS NOT NULL
+  AND total_price <> CAST(unit_price * quantity AS DECIMAL(22,2))
+"""
+
+PIZZA_NAME_VARIANTS_SQL = """
+WITH c AS (SELECT pizza_id, pizza_name, count(*) AS n_lines FROM pizza_order_lines
+           WHERE pizza_id IS NOT NULL AND pizza_name IS NOT NULL GROUP BY 1, 2)
+SELECT * FROM c WHERE pizza_id IN (SELECT pizza_id FROM c GROUP BY 1 HAVING count(*) > 1)
+"""

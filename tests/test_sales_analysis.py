@@ -79,6 +79,8 @@ CASES = {
     "order_lines_duplicate_count": (sa.order_lines_duplicate_count, sa.ORDER_LINES_DUPLICATE_COUNT_SQL),
     "order_lines_describe": (sa.order_lines_describe, sa.ORDER_LINES_DESCRIBE_SQL),
     "order_lines_preview": (sa.order_lines_preview, sa.ORDER_LINES_PREVIEW_SQL),
+    "discounted_order_lines": (sa.discounted_order_lines, sa.DISCOUNTED_ORDER_LINES_SQL),
+    "pizza_name_variants": (sa.pizza_name_variants, sa.PIZZA_NAME_VARIANTS_SQL),
 }
 
 
