@@ -38,14 +38,22 @@ NUMBER_COLUMNS = [f.name for f in RAW_SCHEMA.fields
                   if isinstance(f.dataType, T.NumericType) and f.name != "uniqueid"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer partitions than there are cores (a small
+    table in one file) over all cores; larger inputs are left as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every non-blank, non-header line with its raw fields and verdict.
 
     Adds ``_fields`` (raw field values, quoting removed, '' as NULL) and
-    ``reason`` (NULL for an accepted line).
+    ``reason`` (NULL for an accepted line).  Each line is parsed on its own,
+    so the work is a map over the input partitions.
     """
     text = csv_lines.strip_one_cr(F.col("line"))
-    df = lines.select("file_path", "line_number", text.alias("_text"))
+    df = spread(lines).select("file_path", "line_number", text.alias("_text"))
     df = df.where(~csv_lines.is_blank(F.col("_text")))
     df = df.withColumn("_raw", csv_lines.raw_fields(F.col("_text")))
     df = df.withColumn("_fields", csv_lines.field_values(F.col("_raw")))

@@ -43,13 +43,20 @@ def raw_fields(text: Column) -> Column:
 
 
 def has_unterminated_quote(fields: Column) -> Column:
-    return F.exists(fields, lambda f: f.rlike(_UNTERMINATED_RE))
+    """True when a quoted field never closes.  Such a field runs to the end of
+    the line, so only the last field can be one."""
+    return F.element_at(fields, -1).rlike(_UNTERMINATED_RE)
+
+
+def is_quoted(field: Column) -> Column:
+    """A closed quoted field; the regex runs only for fields opening with a quote."""
+    return field.startswith('"') & field.rlike(_QUOTED_RE)
 
 
 def unquote(field: Column) -> Column:
     """A closed quoted field's content with doubled quotes undone; other fields as is."""
     inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - F.lit(2)), '""', '"')
-    return F.when(field.rlike(_QUOTED_RE), inner).otherwise(field)
+    return F.when(is_quoted(field), inner).otherwise(field)
 
 
 def field_values(fields: Column) -> Column:
