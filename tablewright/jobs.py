@@ -232,7 +232,7 @@ def load_property_sales_csv(spark, data_dir, output_dir=None):
     out = output_dir or new_run_dir(spark, "load-property-csv")
     return pl.run_load_property_sales_csv(
         spark, table_path(data_dir, "property_sale_csv"), f"{out}/property_sales",
-        f"{out}/rejected_lines", f"{out}/malformed_numbers")
+        f"{out}/rejected_lines", f"{out}/malformed_numbers", f"{out}/work")
 
 
 def property_csv_rejects(spark, data_dir):
@@ -247,10 +247,11 @@ def merge_csv_batch_into_clean_sales(spark, data_dir, output_dir=None):
     """Clean the held sale records, then upsert the CSV batch into that table."""
     out = output_dir or new_run_dir(spark, "merge-csv-batch")
     held = table_path(data_dir, "property_sales")
-    pc.run_clean_property_sales(spark, held, f"{out}/clean_before", f"{out}/work")
+    pc.clean_property_sales(spark.read.parquet(held)).write.mode("overwrite").parquet(
+        f"{out}/clean_before")
     return pl.run_merge_csv_batch(
         spark, held, f"{out}/clean_before", table_path(data_dir, "property_sale_csv"),
-        f"{out}/records", f"{out}/clean", f"{out}/rejected_lines")
+        f"{out}/records", f"{out}/clean", f"{out}/rejected_lines", f"{out}/work")
 
 
 # ------------------------------------------------ order-line workbooks

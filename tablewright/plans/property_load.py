@@ -27,7 +27,9 @@ from tablewright.plans.property_cleaning import (
     RAW_SCHEMA,
     clean_property_sales,
 )
+from tablewright.session import new_run_dir
 from tablewright.sources import csv_lines
+from tablewright.sources.tables import spread
 
 N_FIELDS = len(RAW_COLUMNS)
 
@@ -38,13 +40,6 @@ NUMBER_COLUMNS = [f.name for f in RAW_SCHEMA.fields
                   if isinstance(f.dataType, T.NumericType) and f.name != "uniqueid"]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input read as fewer partitions than there are cores (a small
-    table in one file) over all cores; larger inputs are left as they are."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every non-blank, non-header line with its raw fields and verdict.
 
@@ -90,15 +85,22 @@ def typed_records(parsed: DataFrame) -> DataFrame:
     return accepted.select("file_path", "line_number", *cols)
 
 
+def rejects_of(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("reason").isNotNull()).select("file_path", "line_number", "reason")
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """One row per rejected line: file_path, line_number, reason."""
-    parsed = parse_lines(lines)
-    return parsed.where(F.col("reason").isNotNull()).select("file_path", "line_number", "reason")
+    return rejects_of(parse_lines(lines))
 
 
 def malformed_numbers(lines: DataFrame) -> DataFrame:
     """Per number column: accepted lines whose non-empty field is not a valid number."""
-    accepted = parse_lines(lines).where(F.col("reason").isNull())
+    return malformed_of(parse_lines(lines))
+
+
+def malformed_of(parsed: DataFrame) -> DataFrame:
+    accepted = parsed.where(F.col("reason").isNull())
     aggs = []
     for field in RAW_SCHEMA.fields:
         if field.name not in NUMBER_COLUMNS:
@@ -113,25 +115,39 @@ def malformed_numbers(lines: DataFrame) -> DataFrame:
         for c in NUMBER_COLUMNS])).alias("r")).select("r.*")
 
 
+def records_of(parsed: DataFrame) -> DataFrame:
+    """The typed sale table from parsed lines: one row per record id, first line wins."""
+    kept = keep_first(typed_records(parsed), F.col("uniqueid"), ["file_path", "line_number"])
+    return kept.select(*RAW_COLUMNS)
+
+
 def load_property_sales(lines: DataFrame) -> DataFrame:
     """The typed sale table: one row per record id, first line wins."""
-    records = typed_records(parse_lines(lines))
-    kept = keep_first(records, F.col("uniqueid"), ["file_path", "line_number"])
-    return kept.select(*RAW_COLUMNS)
+    return records_of(parse_lines(lines))
+
+
+def write_parsed(spark: SparkSession, lines_path: str, work_dir: str) -> DataFrame:
+    """Parse the landed lines once into ``work_dir`` and read the copy back."""
+    parsed_path = f"{work_dir}/parsed_lines"
+    parse_lines(spark.read.parquet(lines_path)).write.mode("overwrite").parquet(parsed_path)
+    return spark.read.parquet(parsed_path)
 
 
 def run_load_property_sales_csv(spark: SparkSession, lines_path: str, output_path: str,
-                                rejects_path: str, report_path: str) -> DataFrame:
+                                rejects_path: str, report_path: str,
+                                work_dir: str | None = None) -> DataFrame:
     """Batch job: read landed lines, write the typed table, the quarantine of
     rejected lines and the malformed-number report.
 
+    The lines are parsed once into ``work_dir`` (by default a fresh folder
+    under the checkpoint root) and every output is derived from that copy.
     Each output replaces what was at its location, so a rerun after a stop
     writes the same rows again.
     """
-    lines = spark.read.parquet(lines_path)
-    rejected_lines(lines).write.mode("overwrite").parquet(rejects_path)
-    malformed_numbers(lines).write.mode("overwrite").parquet(report_path)
-    load_property_sales(lines).write.mode("overwrite").parquet(output_path)
+    parsed = write_parsed(spark, lines_path, work_dir or new_run_dir(spark, "load-property-csv"))
+    rejects_of(parsed).write.mode("overwrite").parquet(rejects_path)
+    malformed_of(parsed).write.mode("overwrite").parquet(report_path)
+    records_of(parsed).write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)
 
 
@@ -151,6 +167,16 @@ def touched_parcels(held: DataFrame, batch: DataFrame) -> DataFrame:
     return batch.select(key).unionByName(replaced.select(key)).distinct()
 
 
+def clean_after_merge(merged: DataFrame, touched: DataFrame,
+                      existing_clean: DataFrame) -> DataFrame:
+    """The clean table after a merge: touched parcels cleaned again from the
+    merged records, every other parcel kept from the existing clean table."""
+    parcel = F.lower(F.col("parcelid"))
+    affected = merged.join(touched, parcel == F.col("_parcel"), "left_semi")
+    untouched = existing_clean.join(touched, parcel == F.col("_parcel"), "left_anti")
+    return untouched.select(*CLEAN_COLUMNS).unionByName(clean_property_sales(affected))
+
+
 def merge_batch_into_clean(held: DataFrame, batch: DataFrame,
                            existing_clean: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Upsert a batch of records into a clean table.
@@ -163,27 +189,29 @@ def merge_batch_into_clean(held: DataFrame, batch: DataFrame,
     """
     merged = merge_records(held, batch)
     touched = touched_parcels(held.select(*RAW_COLUMNS), batch.select(*RAW_COLUMNS))
-    parcel = F.lower(F.col("parcelid"))
-    affected = merged.join(touched, parcel == F.col("_parcel"), "left_semi")
-    untouched = existing_clean.join(touched, parcel == F.col("_parcel"), "left_anti")
-    clean = untouched.select(*CLEAN_COLUMNS).unionByName(clean_property_sales(affected))
-    return merged, clean
+    return merged, clean_after_merge(merged, touched, existing_clean)
 
 
 def run_merge_csv_batch(spark: SparkSession, held_path: str, clean_path: str, lines_path: str,
-                        records_out: str, clean_out: str, rejects_out: str) -> DataFrame:
+                        records_out: str, clean_out: str, rejects_out: str,
+                        work_dir: str | None = None) -> DataFrame:
     """Batch job: land a CSV batch into the record store and the clean table.
 
     Reads the held records, the current clean table and the batch lines;
     writes the quarantined batch lines, the merged record store and the new
-    clean table.  Outputs go to their own locations, so the inputs stay
-    readable for the whole run; running again with the same batch writes the
-    same tables.
+    clean table.  The batch is parsed and typed once into ``work_dir``.
+    Outputs go to their own locations, so the inputs stay readable for the
+    whole run; running again with the same batch writes the same tables.
     """
-    lines = spark.read.parquet(lines_path)
-    rejected_lines(lines).write.mode("overwrite").parquet(rejects_out)
-    merged, clean = merge_batch_into_clean(
-        spark.read.parquet(held_path), load_property_sales(lines), spark.read.parquet(clean_path))
-    merged.write.mode("overwrite").parquet(records_out)
+    work_dir = work_dir or new_run_dir(spark, "merge-csv-batch")
+    parsed = write_parsed(spark, lines_path, work_dir)
+    rejects_of(parsed).write.mode("overwrite").parquet(rejects_out)
+    batch_path = f"{work_dir}/batch_records"
+    records_of(parsed).write.mode("overwrite").parquet(batch_path)
+    held = spark.read.parquet(held_path)
+    batch = spark.read.parquet(batch_path)
+    merge_records(held, batch).write.mode("overwrite").parquet(records_out)
+    touched = touched_parcels(held.select(*RAW_COLUMNS), batch)
+    clean = clean_after_merge(spark.read.parquet(records_out), touched, spark.read.parquet(clean_path))
     clean.write.mode("overwrite").parquet(clean_out)
     return spark.read.parquet(clean_out)

@@ -20,6 +20,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.sources.tables import spread
+
 # The task functions below run in Python workers, which need not have this
 # package installed: they are shipped with the job by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -82,7 +84,7 @@ def archive_members(files: DataFrame, partitions: int | None = None) -> DataFram
     """
     files = files.select("path", "content")
     if partitions:
-        files = files.repartition(partitions, "path")
+        files = spread(files, partitions)
     return files.mapInArrow(_members, MEMBER_SCHEMA)
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.sources.archives import MAX_MEMBER_BYTES, open_archive
+from tablewright.sources.tables import spread
 
 # The task functions below run in Python workers, which need not have this
 # package installed: they are shipped with the job by value.
@@ -228,7 +229,7 @@ def decode_workbooks(files: DataFrame, headers: Sequence[str],
     decode, schema = _decoder(list(headers))
     files = files.select("path", "content")
     if partitions:
-        files = files.repartition(partitions, "path")
+        files = spread(files, partitions)
     ddl = ", ".join(f"`{f.name}` {'int' if f.name == 'sheet_row' else 'string'}"
                     for f in schema)
     return files.mapInArrow(decode, ddl)

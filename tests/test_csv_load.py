@@ -131,3 +131,12 @@ def test_batch_jobs_rerun_and_merge(spark, scratch_dir):
     assert clean.exceptAll(full).count() == 0 and full.exceptAll(clean).count() == 0
     _, again = pl.merge_batch_into_clean(merged, replace, clean)
     assert again.exceptAll(clean).count() == 0 and clean.exceptAll(again).count() == 0
+    # the batch job: land the export lines into held records and their clean table
+    pc.clean_property_sales(held).write.parquet(f"{scratch_dir}/clean_before")
+    job_args = (spark, f"{folder}/property_sales.parquet", f"{scratch_dir}/clean_before", lines,
+                f"{scratch_dir}/records", f"{scratch_dir}/clean", f"{scratch_dir}/rej")
+    first = pl.run_merge_csv_batch(*job_args, f"{scratch_dir}/m1")
+    want = pc.clean_property_sales(pl.merge_records(held, batch))
+    assert first.exceptAll(want).count() == 0 and want.exceptAll(first).count() == 0
+    rerun = pl.run_merge_csv_batch(*job_args, f"{scratch_dir}/m2")
+    assert rerun.exceptAll(want).count() == 0 and want.exceptAll(rerun).count() == 0
