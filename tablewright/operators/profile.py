@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.operators.quantiles import exact_quantiles
+
 
 def _rows(wide: DataFrame, structs: list) -> DataFrame:
     return wide.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
@@ -81,34 +83,34 @@ def duplicate_count(df: DataFrame, subset: Sequence[str] | None = None) -> DataF
         F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
 
 
-def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def describe_numeric(df: DataFrame, columns: Sequence[str], band_limit: int = 1_000_000) -> DataFrame:
     """count, mean, sample std, min, exact interpolated quartiles and max.
 
     Quartile q is the value at position q*(count-1) of the sorted values,
-    interpolated linearly, as ``percentile`` computes it.  That aggregate
-    keeps a value-to-count map, so it is sized by the number of distinct
-    values; for very large columns with many distinct values use
-    ``approx_quartiles``.
+    interpolated linearly.  Count, mean, std, min and max come from one
+    aggregation; the quartiles come from ``order_statistics``, which narrows
+    in on the needed ranks with bounded memory per task rather than keeping
+    every distinct value.  The result (one row per column) is small and is
+    built on the driver from those aggregates.
     """
     aggs = []
     for i, c in enumerate(columns):
         v = F.col(f"`{c}`").cast("double")
         aggs += [F.count(v).alias(f"_c{i}"), F.avg(v).alias(f"_m{i}"),
                  F.stddev_samp(v).alias(f"_s{i}"), F.min(v).alias(f"_lo{i}"),
-                 F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"_q{i}"),
                  F.max(v).alias(f"_hi{i}")]
-    wide = df.agg(*aggs)
-    return _rows(wide, [
-        F.struct(F.lit(c).alias("column_name"),
-                 F.col(f"_c{i}").alias("count"),
-                 F.col(f"_m{i}").alias("mean"),
-                 F.col(f"_s{i}").alias("std"),
-                 F.col(f"_lo{i}").alias("min"),
-                 F.col(f"_q{i}")[0].alias("p25"),
-                 F.col(f"_q{i}")[1].alias("p50"),
-                 F.col(f"_q{i}")[2].alias("p75"),
-                 F.col(f"_hi{i}").alias("max"))
-        for i, c in enumerate(columns)])
+    stats = df.agg(*aggs).first()
+    counts = {c: stats[f"_c{i}"] for i, c in enumerate(columns)}
+    probs = (0.25, 0.5, 0.75)
+    quart = exact_quantiles(df, columns, probs, counts, band_limit=band_limit)
+    rows = [(c, counts[c], stats[f"_m{i}"], stats[f"_s{i}"], stats[f"_lo{i}"],
+             quart[(c, 0.25)], quart[(c, 0.5)], quart[(c, 0.75)], stats[f"_hi{i}"])
+            for i, c in enumerate(columns)]
+    return df.sparkSession.createDataFrame(rows, DESCRIBE_SCHEMA)
+
+
+DESCRIBE_SCHEMA = ("column_name string, count bigint, mean double, std double, min double, "
+                   "p25 double, p50 double, p75 double, max double")
 
 
 def approx_quartiles(df: DataFrame, columns: Sequence[str], accuracy: int = 10000) -> DataFrame:
