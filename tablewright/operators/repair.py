@@ -124,24 +124,30 @@ def keep_first_non_null_key(df: DataFrame, key: str, order_col: str) -> DataFram
     return keyed.unionByName(df.where(F.col(key).isNull()))
 
 
-def rank_in_groups(df: DataFrame, group: str, order_col: str, name: str = "rn",
-                   cell_width: int = 1 << 16) -> DataFrame:
-    """Number rows 1, 2, ... within each ``group`` value by ascending ``order_col``.
-
-    ``order_col`` must be a unique integer.  Each group is cut into cells of
-    ``cell_width`` consecutive ids, so a cell never holds more than
-    ``cell_width`` rows however large its group is.  Rows are numbered inside
-    their cell, and each cell adds the row counts of the group's earlier
-    cells, taken from a small per-cell count table.
+def rank_in_groups(df: DataFrame, group: str, order_col: str | None = None, name: str = "rn",
+                   cell_width: int = 1 << 16, order_by: Sequence[str] | None = None,
+                   cell: Column | None = None) -> DataFrame:
+    """Number rows 1, 2, ... within each ``group`` value in ascending order.
+
+    By default the order is a unique integer ``order_col`` and each group is
+    cut into cells of ``cell_width`` consecutive ids, so a cell never holds
+    more than ``cell_width`` rows however large its group is.  For other
+    orders give ``order_by`` (the sort columns) and ``cell``, an integer
+    expression that never decreases along that order, such as the
+    millisecond of a timestamp.  Rows are numbered inside their cell, and
+    each cell adds the row counts of the group's earlier cells, taken from a
+    small per-cell count table.
     """
-    cell = F.floor(F.col(order_col) / F.lit(cell_width)).cast("bigint")
-    cells = df.withColumn("_cell", cell)
+    order = list(order_by) if order_by else [order_col]
+    if cell is None:
+        cell = F.floor(F.col(order_col) / F.lit(cell_width))
+    cells = df.withColumn("_cell", cell.cast("bigint"))
     counts = cells.groupBy(group, "_cell").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(group).orderBy("_cell").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = counts.select(group, "_cell",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    inner = Window.partitionBy(group, "_cell").orderBy(order_col)
+    inner = Window.partitionBy(group, "_cell").orderBy(*order)
     numbered = cells.withColumn("_inner", F.row_number().over(inner))
     return (numbered.join(offsets, [group, "_cell"], "inner")
             .select(*df.columns, (F.col("_offset") + F.col("_inner")).cast("int").alias(name)))

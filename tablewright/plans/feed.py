@@ -10,9 +10,10 @@ very many deliveries costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.repair import rank_in_groups
 from tablewright.plans.sales_analysis import ORDER_LINE_COLUMNS
 
 PAYLOAD = ["order_id", "pizza_id", "quantity", "order_ts", "total_price"]
@@ -36,21 +37,35 @@ def current_lines(feed: DataFrame) -> DataFrame:
                       F.col("_v.feed_seq").alias("feed_seq"), "deliveries")
 
 
+def number_deliveries(feed: DataFrame) -> DataFrame:
+    """Each delivery with its number within its line (``delivery_no``, from 1),
+    in ``arrived_at``, ``feed_seq`` order.
+
+    Lines are numbered in cells of one millisecond of arrival time, so a line
+    with very many deliveries is still spread over many tasks.
+    """
+    return rank_in_groups(
+        feed, "order_details_id", name="delivery_no", order_by=["arrived_at", "feed_seq"],
+        cell=F.floor(F.unix_micros(F.col("arrived_at")) / F.lit(1000)))
+
+
 def delivery_audit(feed: DataFrame) -> DataFrame:
     """deliveries, distinct lines, exact redeliveries and amendments.
 
-    Each delivery after a line's first is compared with the one before it;
+    Each delivery after a line's first is compared with the one before it,
+    found by an equi-join on (line, delivery number), whose keys are unique;
     payload columns compare with NULLs equal.
     """
-    w = Window.partitionBy("order_details_id").orderBy("arrived_at", "feed_seq")
-    payload = F.struct(*PAYLOAD)
-    df = feed.select("order_details_id", "arrived_at", "feed_seq", payload.alias("_p")) \
-        .withColumn("_prev", F.lag("_p").over(w))
-    later = F.col("_prev").isNotNull()
+    payload = F.struct(*PAYLOAD).alias("_p")
+    numbered = number_deliveries(feed.select("order_details_id", "arrived_at", "feed_seq", payload))
+    previous = numbered.select("order_details_id", (F.col("delivery_no") + 1).alias("delivery_no"),
+                               F.col("_p").alias("_prev"))
+    df = numbered.join(previous, ["order_details_id", "delivery_no"], "left")
+    later = F.col("delivery_no") > 1
     same = F.col("_p").eqNullSafe(F.col("_prev"))
     return df.agg(
         F.count(F.lit(1)).alias("deliveries"),
-        F.count_distinct("order_details_id").alias("distinct_lines"),
+        F.count_if(~later).alias("distinct_lines"),
         F.count_if(later & same).alias("redeliveries"),
         F.count_if(later & ~same).alias("amendments"))
 

@@ -40,3 +40,18 @@ def test_keep_first_and_fill_on_hot_key(spark):
     assert filled.count() == df.count()
     hot = {r.uid: r for r in filled.where(F.col("g") == "hot").collect()}
     assert hot[12].v == "v3" and hot[12].donor == 3 and hot[3].donor is None
+
+
+def test_delivery_numbering_on_a_hot_line(spark):
+    from tablewright.plans.feed import number_deliveries
+
+    # made-up deliveries: line 1 holds a third of them, with repeated arrival times
+    df = spark.range(0, 3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id")).cast("bigint")
+        .alias("order_details_id"),
+        F.timestamp_seconds(F.floor(F.col("id") / 7)).alias("arrived_at"),
+        (10_000 - F.col("id")).alias("feed_seq"))
+    got = number_deliveries(df)
+    want = df.withColumn("delivery_no", F.row_number().over(
+        Window.partitionBy("order_details_id").orderBy("arrived_at", "feed_seq")).cast("int"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
