@@ -117,7 +117,7 @@ def merge_feed_into_order_lines(workbook_lines: DataFrame, feed: DataFrame,
             .unionByName(fed.withColumn("source", F.lit("feed"))))
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------------------ SQL statements of the results
 
 _CURRENT_SQL = """
 current AS (

@@ -332,7 +332,7 @@ def approx_median_saleprice_by_year(raw: DataFrame, accuracy: int = 10000) -> Da
         .alias("approx_median_price"))
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------------------ SQL statements of the results
 # Plain SQL statements of the same results over a table ``property_sales``,
 # written with window functions rather than the aggregate-and-join plans
 # above, for cross-checking with an independent engine.

@@ -198,7 +198,7 @@ def pizza_name_variants(lines: DataFrame) -> DataFrame:
     return counts.join(spread, "pizza_id", "left_semi")
 
 
-# ------------------------------------------------------- reference SQL
+# ------------------------------------------------ SQL statements of the results
 
 _CAL_SQL = """
 cal AS (

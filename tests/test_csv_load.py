@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablewright.plans import property_cleaning as pc
 from tablewright.plans import property_load as pl
 from tablewright.sources.tables import read_table
-from tests import csv_reference as ref
+from tests import csv_oracle as ref
 from tests.conftest import data_dir
 
 
@@ -27,7 +27,7 @@ def _same_records(got_rows, want):
 
 
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
-def test_load_matches_reference_reader(spark, table_set):
+def test_load_matches_brute_force_reader(spark, table_set):
     lines = read_table(spark, data_dir(table_set), "property_sale_csv")
     rows = [(r.file_path, r.line_number, r.line) for r in lines.collect()]
     records, rejects, malformed = ref.read_lines(rows)
@@ -64,7 +64,7 @@ def csv_line(draw):
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(csv_line(), min_size=1, max_size=30))
-def test_generated_lines_match_reference(spark, texts):
+def test_generated_lines_match_brute_force_reader(spark, texts):
     rows = [("/landing/t.csv", i + 1, t) for i, t in enumerate(texts)]
     lines = spark.createDataFrame(rows, "file_path string, line_number bigint, line string")
     records, rejects, malformed = ref.read_lines(rows)
@@ -104,6 +104,7 @@ def test_round_trip_of_written_lines(spark):
 
 
 def test_first_line_wins_across_files(spark):
+    # a made-up export line, landed three times with different prices
     line = "5,P1,,,,100,,,,,,,,,,,,,"
     rows = [("/b.csv", 1, line.replace("100", "200")), ("/a.csv", 9, line), ("/a.csv", 3, line.replace("100", "300"))]
     lines = spark.createDataFrame(rows, "file_path string, line_number bigint, line string")

@@ -11,6 +11,7 @@ from tablewright.sources.tables import read_table
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
+# Made-up sale records for the test (ids, parcels, addresses and dates are invented).
 HOUSING_ROWS = [
     (1, "A", "1 ELM ST, ALTON", "April 9, 2013", 100, "L1", "Y", "1 ELM ST, ALTON, TN", 0),
     (2, "A", "", "April 9, 2013", 100, "L1", "N", "", 0),

@@ -13,6 +13,7 @@ from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
 D = datetime.date
+# Made-up order lines for the test.
 LINES = [
     (1, D(2015, 1, 2), "12:05:00", "a_s", "A", "X", 3, Decimal("30.00")),
     (1, D(2015, 1, 2), "12:05:00", "b_l", "B", "Y", 1, Decimal("20.00")),

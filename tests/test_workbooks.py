@@ -58,6 +58,7 @@ def make_zip(members):
     return buf.getvalue()
 
 
+# Made-up order line for the test workbooks.
 HEADER = {i: c for i, c in enumerate(ORDER_LINE_COLUMNS)}
 ROW = {0: 9000000001, 1: 900000001, 2: "ember_l", 3: 2, 4: 44936, 5: 0.8558564815,
        6: 16.5, 7: 33.004, 8: "L", 9: "Classic", 10: "Crème Fraîche, Jalapeño", 11: "The Ember Pizza "}
