@@ -208,16 +208,21 @@ def current_order_lines(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_feed_rollups(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                       available_now: bool = True):
-    """Start the rollup query; it writes ``out_dir/changes`` and the delta
-    tables ``out_dir/<rollup>`` batch by batch."""
-    spark = feed_stream.sparkSession
+                       available_now: bool = True, keep_changes: bool = False):
+    """Start the rollup query; it writes the delta tables ``out_dir/<rollup>``
+    batch by batch (and the signed changes to ``out_dir/changes`` when
+    ``keep_changes``).  Each micro-batch is persisted while it feeds the
+    rollups, so the stateful step runs once per batch."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/changes", batch_id)
-        written = spark.read.parquet(f"{out_dir}/changes/batch_id={batch_id}")
-        for name, rollup in ROLLUPS.items():
-            write_batch(rollup(written), f"{out_dir}/{name}", batch_id)
+        batch.persist()
+        try:
+            if keep_changes:
+                write_batch(batch, f"{out_dir}/changes", batch_id)
+            for name, rollup in ROLLUPS.items():
+                write_batch(rollup(batch), f"{out_dir}/{name}", batch_id)
+        finally:
+            batch.unpersist()
 
     writer = (feed_changes(feed_stream).writeStream.foreachBatch(sink)
               .option("checkpointLocation", checkpoint_dir).outputMode("append"))
