@@ -152,7 +152,7 @@ def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
 def is_workbook_member(name: str) -> bool:
     """A '.xlsx' member outside any '__MACOSX' folder."""
     parts = name.split("/")
-    return name.lower().endswith(".xlsx") and "__MACOSX" not in parts
+    return name.endswith(".xlsx") and "__MACOSX" not in parts
 
 
 def _decoder(headers: Sequence[str]):
