@@ -14,8 +14,8 @@ Two streaming queries read the feed:
   every line's current version in a map state, the lines spread over a
   fixed number of hash buckets, and for every line a micro-batch touches
   emits a retraction (-1) of the version it held and an insertion (+1) of
-  the new one.  Redeliveries cancel out, amendments
-  replace old values, late deliveries apply whenever they arrive.  Each
+  the new one.  Redeliveries cancel out, amendments replace old values,
+  late deliveries apply whenever they arrive.  Each
   batch's changes are summed into small delta tables (lines and units per
   order date and hour, per month and order, per product) whose running sums
   are the current counts.  Work per batch is proportional to the batch: one
@@ -124,7 +124,11 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def feed_changes(feed_stream: DataFrame, buckets: int = DEFAULT_STATE_BUCKETS) -> DataFrame:
-    """The signed change stream of current line versions."""
+    """The signed change stream of current line versions.
+
+    ``buckets`` decides which state group holds a line, so it must stay the
+    same for as long as a checkpoint is reused.
+    """
     use_rocksdb_state(feed_stream.sparkSession)
     keyed = feed_stream.select("order_details_id", *VERSION_FIELDS).withColumn(
         "_bucket", F.pmod(F.xxhash64("order_details_id"), F.lit(buckets)))
