@@ -38,7 +38,7 @@ def peer_donors(df: DataFrame, key: Column, order_col: str, value: str) -> DataF
     Returns columns ``_key``, ``donor_<order_col>`` and ``donor_value``.
     """
     best = F.min(F.struct(F.col(order_col).alias("id"), F.col(value).alias("v")))
-    return (df.where(F.col(value).isNotNull() & key.isNotNull())
+    return (df.where(F.col(value).isNotNull() & key.isNotNull() & F.col(order_col).isNotNull())
             .groupBy(key.alias("_key")).agg(best.alias("_best"))
             .select("_key", F.col("_best.id").alias(f"donor_{order_col}"),
                     F.col("_best.v").alias("donor_value")))
@@ -104,7 +104,8 @@ def peer_value_pairs(df: DataFrame, key: str, value: str) -> DataFrame:
 
 
 def keep_first(df: DataFrame, key: Column, order_by: str | Sequence[str]) -> DataFrame:
-    """One row per ``key`` value: the row that sorts first by ``order_by``.
+    """One row per ``key`` value: the row that sorts first by ``order_by``
+    (ascending, NULLs last).
 
     ``min`` over a struct that starts with the ordering columns picks the
     whole row; the aggregate is reduced map-side, so heavily repeated keys
@@ -112,8 +113,12 @@ def keep_first(df: DataFrame, key: Column, order_by: str | Sequence[str]) -> Dat
     choice to be deterministic.
     """
     order = [order_by] if isinstance(order_by, str) else list(order_by)
-    cols = order + [c for c in df.columns if c not in order]
-    best = F.min(F.struct(*[F.col(f"`{c}`") for c in cols])).alias("_row")
+    rest = [c for c in df.columns if c not in order]
+    # each ordering column is preceded by its NULL flag, so NULLs sort last
+    fields = []
+    for i, c in enumerate(order):
+        fields += [F.col(f"`{c}`").isNull().alias(f"_null{i}"), F.col(f"`{c}`")]
+    best = F.min(F.struct(*fields, *[F.col(f"`{c}`") for c in rest])).alias("_row")
     return (df.groupBy(key.alias("_key")).agg(best)
             .select(*[F.col(f"_row.`{c}`").alias(c) for c in df.columns]))
 

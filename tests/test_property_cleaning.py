@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.operators.repair import keep_first_non_null_key
 from tablewright.plans import property_cleaning as pc
 from tablewright.sources.tables import read_table
 from tests.compare import assert_same_rows
@@ -143,3 +144,17 @@ def test_approx_median_rule(spark):
         assert got[year].n_sales == len(values) and m in values
         assert sum(v <= m for v in values) >= 0.49 * len(values)
         assert sum(v >= m for v in values) >= 0.49 * len(values)
+
+
+def test_constraint_violations_on_literal_rows(spark):
+    # made-up records: a NULL id, a repeated id, a long parcel id, repeated legal references
+    rows = [(1, "P1", "L1"), (1, "P2", "L2"), (None, "P3", "L2"), (4, None, ""),
+            (5, "X" * 21, ""), (6, "P6", None), (7, "P7", None)]
+    df = spark.createDataFrame(rows, "uniqueid bigint, parcelid string, legalreference string")
+    got = {(r.rule, r.column_name): r.violations for r in pc.check_property_constraints(df).collect()}
+    assert got == {("not_null", "uniqueid"): 1, ("not_null", "parcelid"): 1,
+                   ("max_length", "parcelid"): 1, ("unique", "uniqueid"): 2,
+                   ("unique", "legalreference"): 4}
+    kept = sorted(r.uniqueid if r.uniqueid is not None else -1
+                  for r in keep_first_non_null_key(df, "legalreference", "uniqueid").collect())
+    assert kept == [1, 1, 4, 6, 7]
