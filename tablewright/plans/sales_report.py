@@ -36,6 +36,14 @@ def _wide(section: str, df: DataFrame) -> DataFrame:
         for c in df.columns])).alias("r")).select("r.*")
 
 
+def _measures(prefix: str, df: DataFrame, item: str, measures: list[str]) -> DataFrame:
+    """Several measures of one aggregate, one section per measure, computed once."""
+    return df.select(F.explode(F.array(*[
+        F.struct(F.lit(f"{prefix}_{m}").alias("section"), F.col(item).cast("string").alias("item"),
+                 F.lit(None).cast("int").alias("rank"), F.col(m).cast("double").alias("value"))
+        for m in measures])).alias("r")).select("r.*")
+
+
 def report_sections(lines: DataFrame) -> DataFrame:
     """Every answer of the analysis over order lines (12 columns + calendar parts)."""
     base = lines.select(*sa.ORDER_LINE_COLUMNS)
@@ -55,10 +63,8 @@ def report_sections(lines: DataFrame) -> DataFrame:
         _rows("worst_sellers_by_id", sa.sellers(base, "pizza_id", False), "pizza_id", "units", "rank"),
         _rows("units_by_category", sa.units_by_category(base), "pizza_category", "units", "rank"),
         _wide("order_value", sa.overall_order_value(base)),
-        _rows("monthly_orders", sa.monthly_sales(base), "month", "orders"),
-        _rows("monthly_units", sa.monthly_sales(base), "month", "units"),
-        _rows("monthly_revenue", sa.monthly_sales(base), "month", "revenue"),
-        _rows("monthly_avg_order_value", sa.monthly_sales(base), "month", "avg_order_value"),
+        _measures("monthly", sa.monthly_sales(base), "month",
+                  ["orders", "units", "revenue", "avg_order_value"]),
         _rows("quantity_distribution", sa.quantity_distribution(base), "quantity", "n_lines"),
     ]
     out = parts[0]
