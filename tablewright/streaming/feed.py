@@ -93,22 +93,25 @@ class LineVersionTracker(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(rows), ignore_index=True)
         batch = batch.sort_values(["order_details_id", "arrived_at", "feed_seq"], kind="mergesort")
+        counts = batch.groupby("order_details_id", sort=False).size()
+        latest = batch.drop_duplicates("order_details_id", keep="last").set_index("order_details_id")
+        latest["_n"] = counts
         out = []
-        for line_id, group in batch.groupby("order_details_id", sort=False):
-            last = group.iloc[-1]
-            new = [last[f] for f in VERSION_FIELDS]
+        for line_id, *fields, n in latest[VERSION_FIELDS + ["_n"]].itertuples(name=None):
+            line_id = int(line_id)
+            new = list(fields)
             new[3], new[5] = _naive(new[3]), _naive(new[5])
-            deliveries = len(group)
-            held = self.lines.getValue((int(line_id),))
+            deliveries = int(n)
+            held = self.lines.getValue((line_id,))
             if held is not None:
                 old = list(held)
                 old[3], old[5] = _naive(old[3]), _naive(old[5])
                 deliveries += int(old[7])
                 if (old[5], old[6]) > (new[5], new[6]):
                     new = old[:7]
-                out.append([int(line_id), -1] + old[:7] + [int(old[7])])
-            out.append([int(line_id), 1] + new + [deliveries])
-            self.lines.updateValue((int(line_id),), tuple(new) + (deliveries,))
+                out.append([line_id, -1] + old[:7] + [int(old[7])])
+            out.append([line_id, 1] + new + [deliveries])
+            self.lines.updateValue((line_id,), tuple(new) + (deliveries,))
         yield pd.DataFrame(out, columns=CHANGE_COLUMNS)
 
     def close(self) -> None:
