@@ -16,7 +16,13 @@ from tablewright.plans import feed as fd
 from tablewright.plans import workbook_load as wl
 from tablewright.sources import archives
 from tablewright.session import ensure_utc, new_run_dir
-from tablewright.sources.tables import read_table, stream_table, table_path
+from tablewright.sources.tables import (
+    read_table,
+    read_text_lines,
+    stream_table,
+    table_path,
+    write_table,
+)
 from tablewright.streaming import feed as feed_stream
 from tablewright.streaming import landing
 
@@ -235,6 +241,16 @@ def load_property_sales_csv(spark, data_dir, output_dir=None):
         f"{out}/rejected_lines", f"{out}/malformed_numbers", f"{out}/work")
 
 
+def load_property_csv_files(spark, csv_path, output_dir):
+    """Load CSV export files (a folder or glob of them) into the typed sale
+    table, with quarantine and report, under ``output_dir``."""
+    lines_path = f"{output_dir}/landed_lines"
+    write_table(read_text_lines(spark, csv_path), lines_path)
+    return pl.run_load_property_sales_csv(
+        spark, lines_path, f"{output_dir}/property_sales", f"{output_dir}/rejected_lines",
+        f"{output_dir}/malformed_numbers", f"{output_dir}/work")
+
+
 def property_csv_rejects(spark, data_dir):
     return pl.rejected_lines(_csv_lines(spark, data_dir))
 

@@ -1,6 +1,7 @@
 """CSV export lines: brute-force comparison, generated lines, round trips."""
 
 import math
+import os
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewright.plans import property_cleaning as pc
 from tablewright.plans import property_load as pl
-from tablewright.sources.tables import read_table
+from tablewright.sources.tables import read_table, read_text_lines
 from tests import csv_oracle as ref
 from tests.conftest import data_dir
 
@@ -141,3 +142,20 @@ def test_batch_jobs_rerun_and_merge(spark, scratch_dir):
     assert first.exceptAll(want).count() == 0 and want.exceptAll(first).count() == 0
     rerun = pl.run_merge_csv_batch(*job_args, f"{scratch_dir}/m2")
     assert rerun.exceptAll(want).count() == 0 and want.exceptAll(rerun).count() == 0
+
+
+def test_export_files_read_back_as_lines(spark, scratch_dir):
+    lines = read_table(spark, data_dir("sf0.01"), "property_sale_csv")
+    rows = sorted((r.file_path, r.line_number, r.line) for r in lines.collect())
+    folder = f"{scratch_dir}/exports"
+    os.makedirs(folder)
+    by_file = {}
+    for path, _, line in rows:
+        by_file.setdefault(os.path.basename(path), []).append(line)
+    for name, texts in by_file.items():
+        with open(os.path.join(folder, name), "w", newline="") as f:
+            f.write("\n".join(texts) + "\n")
+    read = read_text_lines(spark, folder)
+    got = sorted((os.path.basename(r.file_path), r.line_number, r.line) for r in read.collect())
+    assert got == sorted((os.path.basename(p), n, t) for p, n, t in rows)
+    assert pl.load_property_sales(read).count() == pl.load_property_sales(lines).count()
