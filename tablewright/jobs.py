@@ -93,6 +93,10 @@ def clean_property_sales(spark, data_dir, output_path=None):
     return pc.run_clean_property_sales(spark, table_path(data_dir, "property_sales"), output_path)
 
 
+def parcel_sale_history(spark, data_dir):
+    return pc.parcel_sale_history(_sales(spark, data_dir))
+
+
 def cleaning_audit(spark, data_dir):
     return pc.cleaning_audit(_sales(spark, data_dir))
 

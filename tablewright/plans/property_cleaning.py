@@ -332,6 +332,27 @@ def approx_median_saleprice_by_year(raw: DataFrame, accuracy: int = 10000) -> Da
         .alias("approx_median_price"))
 
 
+def parcel_sale_history(raw: DataFrame) -> DataFrame:
+    """Each cleaned sale with a parsed date, numbered within its parcel in date
+    order (ties by uniqueid), with the previous sale's price and the change.
+
+    Sales are numbered in cells of one week of sale date, so a parcel with a
+    very large share of the sales is still spread over many tasks; the
+    previous sale is found by an equi-join on (parcel, sale number).
+    """
+    sales = clean_property_sales(raw).where(F.col("newsaledate").isNotNull()).select(
+        "uniqueid", "parcelid", "newsaledate", "saleprice")
+    numbered = rank_in_groups(sales, "parcelid", name="sale_no",
+                              order_by=["newsaledate", "uniqueid"],
+                              cell=F.floor(F.unix_date("newsaledate") / F.lit(7)))
+    previous = numbered.select("parcelid", (F.col("sale_no") + 1).alias("sale_no"),
+                               F.col("saleprice").alias("previous_saleprice"))
+    return (numbered.join(previous, ["parcelid", "sale_no"], "left")
+            .select("uniqueid", "parcelid", "newsaledate", "saleprice", "sale_no",
+                    "previous_saleprice",
+                    (F.col("saleprice") - F.col("previous_saleprice")).alias("price_change")))
+
+
 # ------------------------------------------------ SQL statements of the results
 # Plain SQL statements of the same results over a table ``property_sales``,
 # written with window functions rather than the aggregate-and-join plans
@@ -521,3 +542,14 @@ def describe_sql(table: str, columns: list[str]) -> str:
 
 
 PROPERTY_DESCRIBE_NUMERIC_SQL = describe_sql("property_sales", NUMERIC_COLUMNS)
+
+
+PARCEL_SALE_HISTORY_SQL = f"""
+WITH clean AS ({CLEAN_PROPERTY_SALES_SQL})
+SELECT uniqueid, parcelid, newsaledate, saleprice,
+       CAST(row_number() OVER w AS INTEGER) AS sale_no,
+       lag(saleprice) OVER w AS previous_saleprice,
+       saleprice - lag(saleprice) OVER w AS price_change
+FROM clean WHERE newsaledate IS NOT NULL
+WINDOW w AS (PARTITION BY parcelid ORDER BY newsaledate, uniqueid)
+"""

@@ -119,6 +119,7 @@ CASES = {
     "enforce_unique_legalreference": (pc.enforce_unique_legalreference, pc.ENFORCE_UNIQUE_LEGALREFERENCE_SQL),
     "property_missing_counts": (pc.property_missing_counts, pc.PROPERTY_MISSING_COUNTS_SQL),
     "property_describe_numeric": (pc.property_describe_numeric, pc.PROPERTY_DESCRIBE_NUMERIC_SQL),
+    "parcel_sale_history": (pc.parcel_sale_history, pc.PARCEL_SALE_HISTORY_SQL),
 }
 
 
