@@ -312,6 +312,10 @@ def feed_delivery_audit(spark, data_dir):
     return fd.delivery_audit(_feed(spark, data_dir))
 
 
+def late_lines_by_hour(spark, data_dir):
+    return fd.late_lines_by_hour(_feed(spark, data_dir))
+
+
 def merge_feed_into_order_lines(spark, data_dir):
     return fd.merge_feed_into_order_lines(
         _lines(spark, data_dir), _feed(spark, data_dir), read_table(spark, data_dir, "pizza_menu"))

@@ -84,6 +84,23 @@ def late_deliveries(feed: DataFrame, max_delay_seconds: int = 3600) -> DataFrame
                     delay_seconds(F.col("arrived_at"), F.col("order_ts")).alias("delay_seconds")))
 
 
+# Delay bands for late deliveries, as (label, lower bound in seconds); a
+# delivery falls in the last band whose lower bound its delay exceeds.
+DELAY_BANDS = [("1h-6h", 3600), ("6h-24h", 21600), ("1d-3d", 86400), ("3d+", 259200)]
+
+
+def late_lines_by_hour(feed: DataFrame, max_delay_seconds: int = 3600) -> DataFrame:
+    """Late deliveries per UTC order hour and delay band."""
+    late = late_deliveries(feed, max_delay_seconds)
+    band = None
+    for label, lower in reversed(DELAY_BANDS):
+        hit = F.col("delay_seconds") > F.lit(lower)
+        band = F.when(hit, F.lit(label)) if band is None else band.when(hit, F.lit(label))
+    return (late.select(F.hour("order_ts").alias("order_hour"),
+                        band.otherwise(F.lit(DELAY_BANDS[0][0])).alias("delay_band"))
+            .groupBy("order_hour", "delay_band").agg(F.count(F.lit(1)).alias("late_deliveries")))
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows.
 
@@ -194,3 +211,12 @@ SELECT *, 'workbook' AS source FROM wb
 WHERE order_details_id NOT IN (SELECT order_details_id FROM fed)
 UNION ALL SELECT * FROM fed
 """
+
+LATE_LINES_BY_HOUR_SQL = f"""
+WITH late AS ({LATE_FEED_LINES_SQL})
+SELECT CAST(hour(order_ts AT TIME ZONE 'UTC') AS INTEGER) AS order_hour,
+       CASE WHEN delay_seconds > 259200 THEN '3d+' WHEN delay_seconds > 86400 THEN '1d-3d'
+            WHEN delay_seconds > 21600 THEN '6h-24h' ELSE '1h-6h' END AS delay_band,
+       count(*) AS late_deliveries
+FROM late GROUP BY 1, 2
+"""

@@ -27,6 +27,7 @@ def test_batch_views_match_sql(spark, table_set):
     feed = read_table(spark, folder, "order_line_feed")
     assert_same_rows(fd.delivery_audit(feed), fd.FEED_DELIVERY_AUDIT_SQL, folder)
     assert_same_rows(fd.late_deliveries(feed), fd.LATE_FEED_LINES_SQL, folder)
+    assert_same_rows(fd.late_lines_by_hour(feed), fd.LATE_LINES_BY_HOUR_SQL, folder)
     assert_same_rows(fd.current_lines(feed).select(*fd.CURRENT_COLUMNS),
                      fd.INGEST_ORDER_FEED_STREAM_SQL, folder)
     merged = fd.merge_feed_into_order_lines(read_table(spark, folder, "pizza_order_lines"), feed,
