@@ -40,8 +40,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread an input read as fewer partitions than ``partitions`` (by
     default the number of cores) - a small table kept in one file - over that
-    many tasks.  An input that already has enough partitions is returned as
-    it is, so large inputs are never shuffled for this."""
+    many tasks.  An input that already has enough partitions, or a streaming
+    one, is returned as it is, so large inputs are never shuffled for this."""
+    if df.isStreaming:
+        return df
     target = partitions or df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 

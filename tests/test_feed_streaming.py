@@ -114,13 +114,16 @@ def test_csv_landing_equals_batch_load(spark, scratch_dir):
         stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", "1").parquet(landed)
         landing.run_csv_landing(stream, f"{scratch_dir}/out", f"{scratch_dir}/ck")
         if part == 1:
-            drop_last_commit(f"{scratch_dir}/ck")
+            drop_last_commit(f"{scratch_dir}/ck/records")
+            drop_last_commit(f"{scratch_dir}/ck/rejects")
     got = landing.landed_records(spark, f"{scratch_dir}/out")
     want = pl.load_property_sales(split)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
     rejects = landing.landed_rejects(spark, f"{scratch_dir}/out")
-    assert rejects.exceptAll(pl.rejected_lines(split)).count() == 0
+    want_rejects = pl.rejected_lines(split)
+    assert rejects.count() == want_rejects.count()
+    assert rejects.exceptAll(want_rejects).count() == 0
 
 
 def test_workbook_landing_loads_each_path_once(spark, scratch_dir):
@@ -143,3 +146,19 @@ def test_workbook_landing_loads_each_path_once(spark, scratch_dir):
     assert got.exceptAll(want).count() == 0
     assert landing.landed_unreadable_files(spark, f"{scratch_dir}/out").count() == \
         wl.unreadable_workbook_archives(files, 4).count()
+
+
+def test_csv_landing_keeps_first_line_when_files_arrive_out_of_order(spark, scratch_dir):
+    # made-up export lines: record 5 appears in b.csv first and a.csv later
+    schema = "file_path string, line_number bigint, line string"
+    line = "5,P1,,,,{},,,,,,,,,,,,,"
+    landed = f"{scratch_dir}/landed"
+
+    def stream():
+        return spark.readStream.schema(schema).parquet(landed)
+
+    spark.createDataFrame([("/b.csv", 1, line.format(200))], schema).write.mode("append").parquet(landed)
+    landing.run_csv_landing(stream(), f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    spark.createDataFrame([("/a.csv", 7, line.format(100))], schema).write.mode("append").parquet(landed)
+    landing.run_csv_landing(stream(), f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    assert [r.saleprice for r in landing.landed_records(spark, f"{scratch_dir}/out").collect()] == [100]
