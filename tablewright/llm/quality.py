@@ -22,8 +22,8 @@ from tablewright.llm.words import blocks, hash_spans, lower_ascii, row_of, split
 from tablewright.sources.tables import read_table
 
 # Documents of either label to learn from, and their greatest length.
-ROWS_PER_CLASS = 2500
-MAX_SAMPLE_BYTES = 50_000
+ROWS_PER_CLASS = 2000
+MAX_SAMPLE_BYTES = 30_000
 
 THRESHOLD = 0.3
 
@@ -94,7 +94,7 @@ class QualityModel:
         return x, view, gate, weight, part, 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
 
-def train(texts: Sequence[str], labels: Sequence[int], rounds: int = 400, rate: float = 0.02,
+def train(texts: Sequence[str], labels: Sequence[int], rounds: int = 250, rate: float = 0.02,
           decay: float = 1e-3) -> QualityModel:
     """Fit gates and scorer together by gradient descent on document labels."""
     target = np.asarray(labels, float)
@@ -104,9 +104,11 @@ def train(texts: Sequence[str], labels: Sequence[int], rounds: int = 400, rate:
     if not len(target) or target.min() == target.max():
         model.bias = np.array([30.0 if len(target) and target[0] else -30.0])
         return model
-    encoded = [t.encode() for t in texts]
-    offsets = np.concatenate([[0], np.cumsum([len(t) for t in encoded])]).astype(np.int64)
-    passages, owner = encode_passages(np.frombuffer(b"".join(encoded), np.uint8), offsets)
+    portions = []
+    for row, _, data, offsets in blocks(pa.array(texts, pa.string()), BLOCK_BYTES):
+        features, owner = encode_passages(data, offsets)
+        portions.append((features, owner + row))
+    passages, owner = (np.concatenate([p[i] for p in portions]) for i in (0, 1))
     model.mean, model.scale = passages.mean(axis=0), passages.std(axis=0) + 1e-2
 
     names = ("view", "gate", "attend", "score", "bias")

@@ -34,8 +34,8 @@ IDENTITY_TERMS = (
 )
 
 # Documents of either label to learn from, and their greatest length.
-ROWS_PER_CLASS = 4000
-MAX_SAMPLE_BYTES = 50_000
+ROWS_PER_CLASS = 2500
+MAX_SAMPLE_BYTES = 30_000
 
 THRESHOLD = 0.7
 
@@ -76,26 +76,19 @@ def read_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words((np.stack(features, axis=1) % np.uint64(BUCKETS)).astype(np.int32), np.cumsum(new) - 1, row[new])
 
 
-def _read(texts: Sequence[str]) -> Words:
-    """The words of texts that are known to fit in one block."""
-    encoded = [t.encode() for t in texts]
-    offsets = np.concatenate([[0], np.cumsum([len(t) for t in encoded])]).astype(np.int64)
-    return read_words(np.frombuffer(b"".join(encoded), np.uint8), offsets)
-
-
-def counterfactuals(words: Words, terms: Sequence[Sequence[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Swaps of one identity term for another: sentence, own features, features in place of them."""
-    sentence, own, other = [], [], []
+def counterfactuals(words: Words, terms: Sequence[Sequence[str]]) -> tuple[np.ndarray, np.ndarray]:
+    """Every swap of an identity term in the sentences: its features and those put in their place."""
+    own, other = [np.empty((0, 1 + len(PREFIXES)), np.int32)], [np.empty((0, 1 + len(PREFIXES)), np.int32)]
     for group in terms:
-        features = _read([t + "\n" for t in group]).features
+        listed = np.frombuffer("\n".join(group).encode(), np.uint8)
+        features = read_words(listed, np.array([0, len(listed)])).features
         for i, feature in enumerate(features):
             at = np.flatnonzero(words.features[:, 0] == feature[0])
             for j in range(len(features)):
                 if i != j:
-                    sentence.append(words.sentence[at])
                     own.append(np.repeat(feature[None], len(at), axis=0))
                     other.append(np.repeat(features[j][None], len(at), axis=0))
-    return np.concatenate(sentence), np.concatenate(own), np.concatenate(other)
+    return np.concatenate(own), np.concatenate(other)
 
 
 @dataclass(frozen=True)
@@ -115,16 +108,18 @@ def _sentence_scores(weights: np.ndarray, words: Words) -> np.ndarray:
     return np.bincount(words.sentence, weights[words.features].sum(axis=1), minlength=len(words.row))
 
 
-def _telling(words: Words, target: np.ndarray) -> np.ndarray:
+def _telling(portions: Sequence[Words], target: np.ndarray) -> np.ndarray:
     """Features that toxic documents hold more often than chance explains.
 
     Without this choice the model would learn its documents by heart from
     their rare words.
     """
-    row = words.row[words.sentence]
-    held = np.unique(row[:, None] * np.int64(BUCKETS) + words.features)
-    toxic = np.bincount(held % BUCKETS, target[held // BUCKETS], BUCKETS)
-    share = np.bincount(held % BUCKETS, minlength=BUCKETS) / len(target)
+    toxic, all_rows = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for words in portions:
+        held = np.unique(words.row[words.sentence][:, None] * np.int64(BUCKETS) + words.features)
+        toxic += np.bincount(held % BUCKETS, target[held // BUCKETS], BUCKETS)
+        all_rows += np.bincount(held % BUCKETS, minlength=BUCKETS)
+    share = all_rows / len(target)
     expected = share * target.sum()
     spread = np.sqrt(expected * (1 - share) * (1 - target.mean())) + 1e-9
     return (toxic > 2) & ((toxic - expected) / spread > MIN_DEVIATIONS)
@@ -141,18 +136,27 @@ def train(texts: Sequence[str], labels: Sequence[int], terms: Sequence[Sequence[
     target = np.asarray(labels, float)
     if not len(target) or target.min() == target.max():
         return ToxicityModel(np.zeros(BUCKETS, np.float32), 30.0 if len(target) and target[0] else -30.0)
-    words = _read(texts)
-    kept = _telling(words, target)
-    swapped, own, other = counterfactuals(words, terms)
+    portions = []
+    for row, _, data, offsets in blocks(pa.array(texts, pa.string()), BLOCK_BYTES):
+        words = read_words(data, offsets)
+        portions.append(Words(words.features, words.sentence, words.row + row))
+    kept = _telling(portions, target)
+    swaps = [counterfactuals(words, terms) for words in portions]
+    own, other = (np.concatenate([swap[i] for swap in swaps]) for i in (0, 1))
     kept[own.ravel()] = kept[other.ravel()] = True
     chosen = np.flatnonzero(kept)
     place = np.zeros(BUCKETS, np.int64)
     place[chosen] = np.arange(len(chosen))
-    word, column = np.nonzero(kept[words.features])
-    feature = place[words.features[word, column]]
-    # Of the sentences without such features, all alike, one per document is enough.
-    candidates = np.union1d(words.sentence[word], np.unique(words.row, return_index=True)[1])
-    sentence, rows = np.searchsorted(candidates, words.sentence[word]), words.row[candidates]
+    features, sentences, rows, known = [], [], [], 0
+    for words in portions:
+        word, column = np.nonzero(kept[words.features])
+        # Of the sentences without such features, all alike, one per document is enough.
+        candidates = np.union1d(words.sentence[word], np.unique(words.row, return_index=True)[1])
+        features.append(place[words.features[word, column]])
+        sentences.append(np.searchsorted(candidates, words.sentence[word]) + known)
+        rows.append(words.row[candidates])
+        known += len(candidates)
+    feature, sentence, rows = np.concatenate(features), np.concatenate(sentences), np.concatenate(rows)
 
     weights, bias = np.full(len(chosen), 0.5), -2.0
     balance = np.where(target > 0, 0.5 / target.sum(), 0.5 / (len(target) - target.sum()))
@@ -165,9 +169,9 @@ def train(texts: Sequence[str], labels: Sequence[int], terms: Sequence[Sequence[
         blame = np.zeros(len(rows))
         blame[worst] = (1 / (1 + np.exp(-np.clip(scores[worst] + bias, -30, 30))) - target[row]) * balance[row]
         gradient = np.bincount(feature, blame[sentence], len(chosen)) + DECAY * weights
-        if len(swapped):
+        if len(own):
             mine, theirs = place[own], place[other]
-            change = (weights[mine].sum(axis=1) - weights[theirs].sum(axis=1)) * (2 * swap_penalty / len(swapped))
+            change = (weights[mine].sum(axis=1) - weights[theirs].sum(axis=1)) * (2 * swap_penalty / len(own))
             change = np.repeat(change, own.shape[1])
             gradient += np.bincount(mine.ravel(), change, len(chosen)) - np.bincount(theirs.ravel(), change, len(chosen))
         gradient = np.append(gradient, blame.sum())
