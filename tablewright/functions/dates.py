@@ -13,11 +13,11 @@ ColumnOrName = Column | str
 # The long date as written in the sale records, e.g. "April 9, 2013": a
 # month name, one space, a one- or two-digit day, a comma, one space and a
 # four-digit year.
-LONG_DATE_PATTERN = r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$"
+LONG_DATE_PATTERN = r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}\z"
 LONG_DATE_FORMAT = "MMMM d, yyyy"
 
 # A wall-clock time written HH:MM:SS with a two-digit hour 00-23.
-CLOCK_TEXT_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+CLOCK_TEXT_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def _col(c: ColumnOrName) -> Column:

@@ -58,6 +58,10 @@ def unfilled_addresses(spark, data_dir):
     return pc.unfilled_addresses(_sales(spark, data_dir))
 
 
+def conflicting_parcel_addresses(spark, data_dir):
+    return pc.conflicting_parcel_addresses(_sales(spark, data_dir))
+
+
 def parcel_address_pairs(spark, data_dir):
     return pc.parcel_address_pairs(_sales(spark, data_dir))
 
@@ -263,14 +267,18 @@ def property_csv_malformed_numbers(spark, data_dir):
     return pl.malformed_numbers(_csv_lines(spark, data_dir))
 
 
-def merge_csv_batch_into_clean_sales(spark, data_dir, output_dir=None):
-    """Clean the held sale records, then upsert the CSV batch into that table."""
+def merge_csv_batch_into_clean_sales(spark, data_dir, output_dir=None, clean_path=None):
+    """Upsert the CSV batch into the clean sale table at ``clean_path``.
+
+    Without that table, the held sale records are cleaned first.
+    """
     out = output_dir or new_run_dir(spark, "merge-csv-batch")
     held = table_path(data_dir, "property_sales")
-    pc.clean_property_sales(spark.read.parquet(held)).write.mode("overwrite").parquet(
-        f"{out}/clean_before")
+    if clean_path is None:
+        clean_path = f"{out}/clean_before"
+        write_table(pc.clean_property_sales(spark.read.parquet(held)), clean_path)
     return pl.run_merge_csv_batch(
-        spark, held, f"{out}/clean_before", table_path(data_dir, "property_sale_csv"),
+        spark, held, clean_path, table_path(data_dir, "property_sale_csv"),
         f"{out}/records", f"{out}/clean", f"{out}/rejected_lines", f"{out}/work")
 
 
@@ -284,8 +292,14 @@ def _spread(spark):
     return spark.sparkContext.defaultParallelism
 
 
-def list_archive_members(spark, data_dir):
-    return archives.list_archive_members(_files(spark, data_dir), _spread(spark))
+def list_archive_members(spark, data_dir, output_dir=None):
+    """Expand the archives once; the members, and the list of what cannot be
+    read with the reasons, go under ``output_dir``."""
+    out = output_dir or new_run_dir(spark, "archive-members")
+    files = _files(spark, data_dir)
+    expanded = write_table(archives.archive_members(files, _spread(spark)), f"{out}/expanded")
+    write_table(archives.problems_of(expanded, files), f"{out}/unreadable")
+    return archives.readable_members(expanded)
 
 
 def unreadable_workbook_archives(spark, data_dir):
@@ -316,9 +330,13 @@ def late_lines_by_hour(spark, data_dir):
     return fd.late_lines_by_hour(_feed(spark, data_dir))
 
 
-def merge_feed_into_order_lines(spark, data_dir):
-    return fd.merge_feed_into_order_lines(
-        _lines(spark, data_dir), _feed(spark, data_dir), read_table(spark, data_dir, "pizza_menu"))
+def merge_feed_into_order_lines(spark, data_dir, lines_path=None, output_path=None):
+    """Upsert the feed into the order-line table at ``lines_path`` and write
+    the result to ``output_path``, which must be another place."""
+    held = spark.read.parquet(lines_path or table_path(data_dir, "pizza_order_lines"))
+    merged = fd.merge_feed_into_order_lines(
+        held, _feed(spark, data_dir), read_table(spark, data_dir, "pizza_menu"))
+    return write_table(merged, output_path or new_run_dir(spark, "merge-feed"))
 
 
 def ingest_order_feed_stream(spark, data_dir, run_dir=None):
@@ -330,24 +348,24 @@ def ingest_order_feed_stream(spark, data_dir, run_dir=None):
     return feed_stream.current_order_lines(spark, f"{run}/out")
 
 
-def _rollups(spark, data_dir, run_dir):
+def _rollup(spark, data_dir, run_dir, name):
     ensure_utc(spark)
     run = run_dir or new_run_dir(spark, "feed-rollups")
     feed_stream.run_feed_rollups(stream_table(spark, data_dir, "order_line_feed"),
-                                 f"{run}/out", f"{run}/checkpoint")
+                                 f"{run}/out", f"{run}/checkpoint", [name])
     return f"{run}/out"
 
 
 def stream_units_by_hour(spark, data_dir, run_dir=None):
-    return feed_stream.units_by_hour(spark, _rollups(spark, data_dir, run_dir))
+    return feed_stream.units_by_hour(spark, _rollup(spark, data_dir, run_dir, "hourly"))
 
 
 def stream_monthly_sales(spark, data_dir, run_dir=None):
-    return feed_stream.monthly_sales(spark, _rollups(spark, data_dir, run_dir))
+    return feed_stream.monthly_sales(spark, _rollup(spark, data_dir, run_dir, "monthly"))
 
 
 def stream_top_sellers(spark, data_dir, run_dir=None):
-    return feed_stream.top_sellers(spark, _rollups(spark, data_dir, run_dir))
+    return feed_stream.top_sellers(spark, _rollup(spark, data_dir, run_dir, "products"))
 
 
 def late_feed_lines(spark, data_dir, run_dir=None, max_delay_seconds=3600):

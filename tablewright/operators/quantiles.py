@@ -6,13 +6,12 @@ value in one task, each needed rank is located by narrowing a band of
 values around it:
 
 1. a fixed-size quantile sketch (``percentile_approx``) over the current
-   band proposes bounds that, by the sketch's rank guarantee, enclose the
-   rank;
-2. exact counts of values below and inside the proposed bounds confirm it
-   and give the rank's position inside the new band (a wider margin is
-   tried if the check fails);
-3. once a band holds at most ``band_limit`` values, or a single value, the
-   rank is read off with a row number over that band alone; ranks that
+   band proposes two of its values, a little below and above the rank;
+2. exact counts around both settle the rank if it falls on either of them;
+   otherwise the band shrinks to the open interval on the rank's side, which
+   loses at least one value each time, so the search always ends;
+3. after at least one round, once a band holds at most ``band_limit`` values,
+   the rank is read off with a row number over that band alone; ranks that
    share a band are read in the same pass.
 
 Every pass is one aggregation over the column for all targets together, so
@@ -31,21 +30,35 @@ from pyspark.sql import functions as F
 class _Target:
     def __init__(self, column: str, rank: int, size: int):
         self.column, self.rank = column, rank
-        self.lo = self.hi = None           # inclusive band bounds; None is open
+        self.lo = self.hi = None           # the band lies strictly between; None is no bound
         self.below = 0                     # values below the band
         self.size = size                   # values inside the band
         self.value = None
-        self.margin = 2.0
 
     def in_band(self, v):
         cond = v.isNotNull()
         if self.lo is not None:
-            cond = cond & (v >= F.lit(self.lo))
+            cond = cond & (v > F.lit(self.lo))
         if self.hi is not None:
-            cond = cond & (v <= F.lit(self.hi))
+            cond = cond & (v < F.lit(self.hi))
         return cond
 
 
+    def narrow(self, a, b, below_a, to_a, below_b, to_b):
+        """Use the exact counts of band values below and up to ``a`` and ``b``."""
+        local = self.rank - self.below
+        if below_a <= local < to_a:
+            self.value = a
+        elif below_b <= local < to_b:
+            self.value = b
+        elif local < below_a:
+            self.hi, self.size = a, below_a
+        elif local < below_b:
+            self.lo, self.hi, self.below, self.size = a, b, self.below + to_a, below_b - to_a
+        else:
+            self.lo, self.below, self.size = b, self.below + to_b, self.size - to_b
+
+
 def order_statistics(df: DataFrame, ranks: dict[str, Sequence[int]], counts: dict[str, int],
                      accuracy: int = 10000, band_limit: int = 1_000_000) -> dict[tuple[str, int], float]:
     """Values at 0-based ``ranks`` of each column's sorted non-NULL values.
@@ -56,13 +69,13 @@ def order_statistics(df: DataFrame, ranks: dict[str, Sequence[int]], counts: dic
     cols = {c: F.col(f"`{c}`").cast("double") for c in ranks}
     targets = [_Target(c, r, counts[c]) for c, rs in ranks.items() for r in sorted(set(rs))]
     eps = 1.0 / accuracy
-    open_targets = [t for t in targets if t.size > band_limit]
+    open_targets = targets
     while open_targets:
         exprs = []
         for i, t in enumerate(open_targets):
             v = cols[t.column]
             q = (t.rank - t.below) / max(t.size - 1, 1)
-            lo_q, hi_q = max(q - t.margin * eps, 0.0), min(q + t.margin * eps, 1.0)
+            lo_q, hi_q = max(q - 2 * eps, 0.0), min(q + 2 * eps, 1.0)
             exprs.append(F.percentile_approx(F.when(t.in_band(v), v),
                                              F.array(F.lit(lo_q), F.lit(hi_q)), accuracy).alias(f"b{i}"))
         bounds = df.agg(*exprs).first()
@@ -71,24 +84,13 @@ def order_statistics(df: DataFrame, ranks: dict[str, Sequence[int]], counts: dic
             a, b = bounds[f"b{i}"]
             v = cols[t.column]
             band = t.in_band(v)
-            checks += [F.count_if(band & (v < F.lit(a))).alias(f"lt{i}"),
-                       F.count_if(band & (v <= F.lit(b))).alias(f"le{i}")]
+            for name, at in (("a", a), ("b", b)):
+                checks += [F.count_if(band & (v < F.lit(at))).alias(f"lt_{name}{i}"),
+                           F.count_if(band & (v <= F.lit(at))).alias(f"le_{name}{i}")]
         counted = df.agg(*checks).first()
-        still = []
         for i, t in enumerate(open_targets):
-            a, b = bounds[f"b{i}"]
-            lt, le = counted[f"lt{i}"], counted[f"le{i}"]
-            local = t.rank - t.below
-            if lt <= local < le:
-                t.lo, t.hi, t.below, t.size = a, b, t.below + lt, le - lt
-                if a == b:
-                    t.value = a
-                    continue
-            else:
-                t.margin *= 4
-            if t.size > band_limit:
-                still.append(t)
-        open_targets = still
+            t.narrow(*bounds[f"b{i}"], *(counted[f"{c}{i}"] for c in ("lt_a", "le_a", "lt_b", "le_b")))
+        open_targets = [t for t in open_targets if t.value is None and t.size > band_limit]
     pending = [t for t in targets if t.value is None]
     if pending:
         bands: dict[tuple, list[_Target]] = {}

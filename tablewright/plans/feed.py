@@ -23,10 +23,6 @@ CURRENT_COLUMNS = ["order_details_id", "order_id", "pizza_id", "quantity", "orde
 
 MENU_COLUMNS = ["unit_price", "pizza_size", "pizza_category", "pizza_ingredients", "pizza_name"]
 
-# Largest menu, in rows, that is broadcast to every task; a larger one is
-# joined with a shuffle instead.
-MENU_BROADCAST_ROWS = 100_000
-
 
 def current_lines(feed: DataFrame) -> DataFrame:
     """One row per line: its current version and the number of deliveries."""
@@ -91,29 +87,21 @@ DELAY_BANDS = [("1h-6h", 3600), ("6h-24h", 21600), ("1d-3d", 86400), ("3d+", 259
 
 def late_lines_by_hour(feed: DataFrame, max_delay_seconds: int = 3600) -> DataFrame:
     """Late deliveries per UTC order hour and delay band."""
-    late = late_deliveries(feed, max_delay_seconds)
+    micros = F.unix_micros("arrived_at") - F.unix_micros("order_ts")
+    late = feed.where(micros > F.lit(max_delay_seconds * 1_000_000))
     band = None
     for label, lower in reversed(DELAY_BANDS):
-        hit = F.col("delay_seconds") > F.lit(lower)
+        hit = micros > F.lit(lower * 1_000_000)
         band = F.when(hit, F.lit(label)) if band is None else band.when(hit, F.lit(label))
     return (late.select(F.hour("order_ts").alias("order_hour"),
                         band.otherwise(F.lit(DELAY_BANDS[0][0])).alias("delay_band"))
             .groupBy("order_hour", "delay_band").agg(F.count(F.lit(1)).alias("late_deliveries")))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The row count is taken first (a cheap action on a small table); above
-    the limit the frame is returned unmarked and joins shuffle as usual.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def feed_as_order_lines(current: DataFrame, menu: DataFrame) -> DataFrame:
     """Current feed lines in the 12-column order-line shape, with product
     details from the menu (NULL when the product is not on it)."""
-    menu = broadcast_if_small(menu.select("pizza_id", *MENU_COLUMNS), MENU_BROADCAST_ROWS)
+    menu = menu.select("pizza_id", *MENU_COLUMNS)
     lines = current.select(
         "order_details_id", "order_id", "pizza_id", "quantity",
         F.to_date("order_ts").alias("order_date"),
@@ -125,12 +113,16 @@ def merge_feed_into_order_lines(workbook_lines: DataFrame, feed: DataFrame,
                                 menu: DataFrame) -> DataFrame:
     """Workbook lines (repeated copies kept once) upserted with current feed lines.
 
-    A feed line replaces a workbook line with the same ``order_details_id``.
+    A feed line replaces a held line with the same ``order_details_id``.  The
+    held lines may be the result of an earlier merge; they then keep their
+    ``source``, and merging the same feed again changes nothing.
     """
-    workbook = workbook_lines.select(*ORDER_LINE_COLUMNS).distinct()
+    if "source" not in workbook_lines.columns:
+        workbook_lines = workbook_lines.withColumn("source", F.lit("workbook"))
+    held = workbook_lines.select(*ORDER_LINE_COLUMNS, "source").distinct()
     fed = feed_as_order_lines(current_lines(feed), menu)
-    kept = workbook.join(fed.select("order_details_id"), "order_details_id", "left_anti")
-    return (kept.select(*ORDER_LINE_COLUMNS).withColumn("source", F.lit("workbook"))
+    kept = held.join(feed.select("order_details_id").distinct(), "order_details_id", "left_anti")
+    return (kept.select(*ORDER_LINE_COLUMNS, "source")
             .unionByName(fed.withColumn("source", F.lit("feed"))))
 
 
@@ -212,11 +204,13 @@ WHERE order_details_id NOT IN (SELECT order_details_id FROM fed)
 UNION ALL SELECT * FROM fed
 """
 
-LATE_LINES_BY_HOUR_SQL = f"""
-WITH late AS ({LATE_FEED_LINES_SQL})
+LATE_LINES_BY_HOUR_SQL = """
+WITH late AS (
+  SELECT order_ts, epoch_us(arrived_at) - epoch_us(order_ts) AS delay_us FROM order_line_feed
+  WHERE epoch_us(arrived_at) - epoch_us(order_ts) > 3600000000)
 SELECT CAST(hour(order_ts AT TIME ZONE 'UTC') AS INTEGER) AS order_hour,
-       CASE WHEN delay_seconds > 259200 THEN '3d+' WHEN delay_seconds > 86400 THEN '1d-3d'
-            WHEN delay_seconds > 21600 THEN '6h-24h' ELSE '1h-6h' END AS delay_band,
+       CASE WHEN delay_us > 259200000000 THEN '3d+' WHEN delay_us > 86400000000 THEN '1d-3d'
+            WHEN delay_us > 21600000000 THEN '6h-24h' ELSE '1h-6h' END AS delay_band,
        count(*) AS late_deliveries
 FROM late GROUP BY 1, 2
 """

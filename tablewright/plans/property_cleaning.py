@@ -215,6 +215,24 @@ def unfilled_addresses(raw: DataFrame) -> DataFrame:
             .select("uniqueid", "parcelid"))
 
 
+def conflicting_parcel_addresses(df: DataFrame) -> DataFrame:
+    """Each address of the parcels whose sales state more than one.
+
+    Ids and addresses compare case-insensitively; blank addresses are left
+    out.  Both are spelt as in the lowest record id that has them.  ``n_sales``
+    counts the parcel's sales with that address.
+    """
+    first = F.min(F.struct("uniqueid", "parcelid", "propertyaddress")).alias("first")
+    addresses = (df.where(F.col("propertyaddress") != "").groupBy(
+        F.lower("parcelid").alias("parcel"), F.lower("propertyaddress").alias("address"))
+        .agg(first, F.count(F.lit(1)).alias("n_sales")))
+    parcels = (addresses.groupBy(F.col("parcel").alias("of_parcel"))
+               .agg(F.min("first").alias("spelling"), F.count(F.lit(1)).alias("n_addresses"))
+               .where("n_addresses > 1"))
+    return addresses.join(parcels, F.col("parcel").eqNullSafe(F.col("of_parcel"))).select(
+        F.col("spelling.parcelid").alias("parcelid"), F.col("first.propertyaddress").alias("propertyaddress"), "n_sales")
+
+
 def parcel_address_pairs(raw: DataFrame) -> DataFrame:
     df = _filled_exact(raw).select("uniqueid", "parcelid", "propertyaddress")
     return peer_value_pairs(df, "parcelid", "propertyaddress").select(
@@ -414,6 +432,15 @@ WITH {_BLANKED_SQL}, {_filled_sql('parcelid')}
 SELECT uniqueid, parcelid FROM filled WHERE propertyaddress IS NULL
 """
 
+CONFLICTING_PARCEL_ADDRESSES_SQL = """
+WITH addresses AS (
+  SELECT lower(parcelid) AS parcel, arg_min(parcelid, uniqueid) AS own_id, min(uniqueid) AS first_id,
+         arg_min(propertyaddress, uniqueid) AS propertyaddress, count(*) AS n_sales
+  FROM property_sales WHERE propertyaddress <> '' GROUP BY lower(parcelid), lower(propertyaddress))
+SELECT arg_min(own_id, first_id) OVER (PARTITION BY parcel) AS parcelid, propertyaddress, n_sales
+FROM addresses QUALIFY count(*) OVER (PARTITION BY parcel) > 1
+"""
+
 PARCEL_ADDRESS_PAIRS_SQL = f"""
 WITH {_BLANKED_SQL}, {_filled_sql('parcelid')}
 SELECT DISTINCT a.parcelid, a.propertyaddress AS a_propertyaddress,

@@ -159,10 +159,15 @@ def merge_records(held: DataFrame, batch: DataFrame) -> DataFrame:
         .select(*RAW_COLUMNS).unionByName(batch)
 
 
+def _parcel_key():
+    """The parcel id, lower-cased; records without one share an empty key."""
+    return F.coalesce(F.lower(F.col("parcelid")), F.lit(""))
+
+
 def touched_parcels(held: DataFrame, batch: DataFrame) -> DataFrame:
     """Parcels (lower-cased) whose clean rows can change when ``batch`` lands:
     those of the batch records and of the held records they replace."""
-    key = F.lower(F.col("parcelid")).alias("_parcel")
+    key = _parcel_key().alias("_parcel")
     replaced = held.join(batch.select("uniqueid"), "uniqueid", "left_semi")
     return batch.select(key).unionByName(replaced.select(key)).distinct()
 
@@ -171,7 +176,7 @@ def clean_after_merge(merged: DataFrame, touched: DataFrame,
                       existing_clean: DataFrame) -> DataFrame:
     """The clean table after a merge: touched parcels cleaned again from the
     merged records, every other parcel kept from the existing clean table."""
-    parcel = F.lower(F.col("parcelid"))
+    parcel = _parcel_key()
     affected = merged.join(touched, parcel == F.col("_parcel"), "left_semi")
     untouched = existing_clean.join(touched, parcel == F.col("_parcel"), "left_anti")
     return untouched.select(*CLEAN_COLUMNS).unionByName(clean_property_sales(affected))

@@ -33,8 +33,9 @@ def _whole(text: Column, type_name: str) -> Column:
 
 
 def _serial_date(text: Column) -> Column:
-    days = F.floor(text.try_cast("double")).cast("int")
-    return F.date_add(F.lit(SERIAL_DAY_ZERO).cast("date"), days)
+    """NULL for text that is no number or lies outside the years 1 to 9999."""
+    days = F.floor(text.try_cast("double")).try_cast("int")
+    return F.when(days.between(-693_593, 2_958_465), F.date_add(F.lit(SERIAL_DAY_ZERO).cast("date"), days))
 
 
 def _day_fraction_clock(text: Column) -> Column:
@@ -46,7 +47,7 @@ def _day_fraction_clock(text: Column) -> Column:
 
 
 def _cents(text: Column) -> Column:
-    return F.round(text.try_cast("decimal(38,10)"), 2).cast("decimal(12,2)")
+    return F.round(text.try_cast("decimal(38,10)"), 2).try_cast("decimal(12,2)")
 
 
 def type_order_lines(decoded: DataFrame) -> DataFrame:

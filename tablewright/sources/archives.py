@@ -11,8 +11,10 @@ quarantined.
 from __future__ import annotations
 
 import io
+import lzma
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,9 +28,9 @@ from tablewright.sources.tables import spread
 # package installed: they are shipped with the job by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Largest member, in uncompressed bytes, that is expanded.  A member above it
-# is reported as a problem rather than read, which bounds task memory.
-MAX_MEMBER_BYTES = 1 << 30
+# What reading damaged or encrypted archives raises.
+READ_ERRORS = (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, lzma.LZMAError, OSError, EOFError,
+               NotImplementedError, RuntimeError, ValueError)
 
 MEMBER_SCHEMA = "path string, member string, uncompressed_size bigint, content binary, problem string"
 
@@ -45,39 +47,35 @@ def open_archive(content: bytes) -> zipfile.ZipFile:
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One batch per member, so that a task holds one member at a time."""
+
+    def row(path, member, size, content, problem):
+        return pa.RecordBatch.from_pylist([dict(zip(
+            _MEMBER_ARROW.names, (path, member, size, content, problem)))], schema=_MEMBER_ARROW)
+
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
-        for i, path in enumerate(paths):
-            out = {name: [] for name in _MEMBER_ARROW.names}
-
-            def emit(member, size, data, problem):
-                out["path"].append(path)
-                out["member"].append(member)
-                out["uncompressed_size"].append(size)
-                out["content"].append(data)
-                out["problem"].append(problem)
-
-            raw = contents[i].as_py()
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
             try:
-                archive = open_archive(raw)
-                for info in archive.infolist():
-                    if info.is_dir():
-                        continue
-                    if info.file_size > MAX_MEMBER_BYTES:
-                        emit(info.filename, info.file_size, None, "member larger than limit")
-                        continue
-                    emit(info.filename, info.file_size, archive.read(info), None)
-            except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError,
-                    NotImplementedError, ValueError) as exc:
-                out = {name: [] for name in _MEMBER_ARROW.names}
-                emit(None, None, None, f"not a readable ZIP archive: {exc}")
-            yield pa.RecordBatch.from_pydict(out, schema=_MEMBER_ARROW)
+                archive = open_archive(content.as_py() or b"")
+            except READ_ERRORS as exc:
+                yield row(path, None, None, None, f"not a readable ZIP archive: {exc}")
+                continue
+            for info in archive.infolist():
+                if info.is_dir():
+                    continue
+                try:
+                    found = row(path, info.filename, info.file_size, archive.read(info), None)
+                except READ_ERRORS as exc:
+                    found = row(path, info.filename, info.file_size, None, f"unreadable member: {exc}")
+                yield found
 
 
 def archive_members(files: DataFrame, partitions: int | None = None) -> DataFrame:
-    """One row per file member of every archive, plus one problem row per
-    archive that cannot be opened (``member`` NULL, ``problem`` set).
+    """One row per file member of every archive.
+
+    ``problem`` is set, and ``content`` NULL, for a member that cannot be read
+    (damaged or encrypted) and, with ``member`` NULL, for an archive that
+    cannot be opened.
 
     ``partitions`` spreads the archives over that many tasks first, which a
     table that packs many archives into one row group needs for parallelism.
@@ -90,12 +88,21 @@ def archive_members(files: DataFrame, partitions: int | None = None) -> DataFram
 
 def list_archive_members(files: DataFrame, partitions: int | None = None) -> DataFrame:
     """Members of the archives that can be opened: path, member, size, bytes."""
-    return (archive_members(files, partitions).where(F.col("problem").isNull())
-            .drop("problem"))
+    return readable_members(archive_members(files, partitions))
+
+
+def readable_members(members: DataFrame) -> DataFrame:
+    """The readable rows among expanded ``members``."""
+    return members.where(F.col("problem").isNull()).drop("problem")
 
 
 def unreadable_archives(files: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Archives that cannot be opened, with the listed length and a reason."""
-    bad = archive_members(files, partitions).where(F.col("member").isNull())
-    return bad.join(files.select("path", "length"), "path").select(
-        "path", "length", F.col("problem").alias("reason"))
+    """Archives and members that cannot be read: path, listed length, member
+    (NULL for a whole archive) and the reason."""
+    return problems_of(archive_members(files, partitions), files)
+
+
+def problems_of(members: DataFrame, files: DataFrame) -> DataFrame:
+    """The unreadable rows among expanded ``members``, with each file's listed length."""
+    return members.where(F.col("problem").isNotNull()).join(files.select("path", "length"), "path").select(
+        "path", "length", "member", F.col("problem").alias("reason"))

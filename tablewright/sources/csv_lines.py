@@ -8,6 +8,8 @@ here without leaving the JVM.  The rules:
 * fields are separated by commas;
 * a field that opens with a double quote runs to its closing quote, and a
   doubled quote inside it stands for one quote;
+* text between a closing quote and the next comma belongs to the field, which
+  is then kept as written, quotes included;
 * a quoted field with no closing quote makes the line "unbalanced".
 
 The tokenizer is a single ``regexp_extract_all`` whose matches are chained
@@ -20,9 +22,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field, preceded by its comma: a closed quoted field, an unterminated
-# quoted field (which runs to the end of the line), or plain text.
-_FIELD_RE = r'\G,("(?:[^"]|"")*+"(?=,|\z)|"(?:[^"]|"")*+\z|[^,]*+)'
+# One field, preceded by its comma: a closed quoted field with any text that
+# follows it up to the next comma, an unterminated quoted field (which runs to the end of the line), or plain text.
+_FIELD_RE = r'\G,("(?:[^"]|"")*+"[^,]*+|"(?:[^"]|"")*+\z|[^,]*+)'
 _UNTERMINATED_RE = r'^"(?:[^"]|"")*+\z'
 _QUOTED_RE = r'^"(?:[^"]|"")*+"\z'
 

@@ -25,7 +25,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.sources.archives import MAX_MEMBER_BYTES, open_archive
+from tablewright.sources.archives import READ_ERRORS, open_archive
 from tablewright.sources.tables import spread
 
 # The task functions below run in Python workers, which need not have this
@@ -144,8 +144,7 @@ def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
                 yield row_no, cells
     except WorkbookError:
         raise
-    except (zipfile.BadZipFile, ElementTree.ParseError, KeyError, ValueError, IndexError,
-            OSError, EOFError, NotImplementedError) as exc:
+    except (*READ_ERRORS, ElementTree.ParseError, KeyError, IndexError) as exc:
         raise WorkbookError(f"{type(exc).__name__}: {exc}") from exc
 
 
@@ -182,28 +181,27 @@ def _decoder(headers: Sequence[str]):
             contents = batch.column("content")
             for i, path in enumerate(paths):
                 try:
-                    archive = open_archive(contents[i].as_py())
+                    archive = open_archive(contents[i].as_py() or b"")
                     members = [m for m in archive.infolist()
                                if not m.is_dir() and is_workbook_member(m.filename)]
-                except (zipfile.BadZipFile, OSError, EOFError, ValueError,
-                        NotImplementedError) as exc:
+                except READ_ERRORS as exc:
                     problem(path, None, f"not a readable ZIP archive: {exc}")
                     continue
                 for info in members:
-                    if info.file_size > MAX_MEMBER_BYTES:
-                        problem(path, info.filename, "workbook larger than limit")
-                        continue
+                    # The first pass only finds out whether the whole sheet can
+                    # be read, so that its rows need not be held for that.
                     try:
-                        rows = list(sheet_rows(archive.read(info)))
-                    except (WorkbookError, zipfile.BadZipFile, OSError, EOFError, ValueError,
-                            NotImplementedError) as exc:
+                        workbook = archive.read(info)
+                        for _ in sheet_rows(workbook):
+                            pass
+                    except (WorkbookError, *READ_ERRORS) as exc:
                         problem(path, info.filename, f"unreadable workbook: {exc}")
                         continue
-                    if not rows:
-                        continue
-                    names = {v: k for k, v in rows[0][1].items()}
+                    rows = sheet_rows(workbook)
+                    _, titles = next(rows, (0, {}))
+                    names = {v: k for k, v in titles.items()}
                     positions = [names.get(h) for h in headers]
-                    for row_no, cells in rows[1:]:
+                    for row_no, cells in rows:
                         out["source_path"].append(path)
                         out["member"].append(info.filename)
                         out["sheet_row"].append(row_no)

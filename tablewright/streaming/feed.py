@@ -28,7 +28,7 @@ restart replaces its own output and nothing is counted twice.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -215,9 +215,10 @@ def current_order_lines(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_feed_rollups(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                       available_now: bool = True, keep_changes: bool = False):
+                       available_now: bool = True, keep_changes: bool = False,
+                       rollups: Sequence[str] = tuple(ROLLUPS)):
     """Start the rollup query; it writes the delta tables ``out_dir/<rollup>``
-    batch by batch (and the signed changes to ``out_dir/changes`` when
+    batch by batch, for the named ``rollups`` (and the signed changes to ``out_dir/changes`` when
     ``keep_changes``).  Each micro-batch is persisted while it feeds the
     rollups, so the stateful step runs once per batch."""
 
@@ -226,8 +227,8 @@ def start_feed_rollups(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str
         try:
             if keep_changes:
                 write_batch(batch, f"{out_dir}/changes", batch_id)
-            for name, rollup in ROLLUPS.items():
-                write_batch(rollup(batch), f"{out_dir}/{name}", batch_id)
+            for name in rollups:
+                write_batch(ROLLUPS[name](batch), f"{out_dir}/{name}", batch_id)
         finally:
             batch.unpersist()
 
@@ -237,9 +238,10 @@ def start_feed_rollups(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str
     return writer.start()
 
 
-def run_feed_rollups(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
+def run_feed_rollups(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str,
+                     rollups: Sequence[str] = tuple(ROLLUPS)) -> None:
     """Process everything available, then stop; resumes from the checkpoint."""
-    run_to_end(start_feed_rollups(feed_stream, out_dir, checkpoint_dir))
+    run_to_end(start_feed_rollups(feed_stream, out_dir, checkpoint_dir, rollups=rollups))
 
 
 def units_by_hour(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -54,7 +54,9 @@ def csv_line(draw):
     n = draw(st.sampled_from([18, 19, 19, 19, 20]))
     fields = [draw(st.sampled_from(["1", "22", "-3", "x", "", "007"]))] + [
         draw(_field) for _ in range(n - 1)]
-    text = ",".join(_quote(f, draw(st.booleans()) and draw(st.booleans())) for f in fields)
+    # Now and then, stray text follows a closing quote.
+    text = ",".join(_quote(f, draw(st.booleans()) and draw(st.booleans()))
+                    + draw(st.sampled_from([""] * 12 + ["x", ' "y"'])) for f in fields)
     cut = draw(st.integers(min_value=0, max_value=3))
     if cut and len(text) > cut:
         text = text[:-cut]
@@ -127,7 +129,8 @@ def test_batch_jobs_rerun_and_merge(spark, scratch_dir):
     # a batch that replaces held records, some of them losing their address
     replace = held.where(F.col("uniqueid") % 5 == 0).withColumn(
         "propertyaddress", F.when(F.col("uniqueid") % 10 == 0, F.lit("")).otherwise(
-            F.col("propertyaddress")))
+            F.col("propertyaddress"))).withColumn(
+        "parcelid", F.when(F.col("uniqueid") % 15 != 0, F.col("parcelid")))
     merged, clean = pl.merge_batch_into_clean(held, replace, pc.clean_property_sales(held))
     full = pc.clean_property_sales(merged)
     assert clean.exceptAll(full).count() == 0 and full.exceptAll(clean).count() == 0

@@ -106,6 +106,7 @@ CASES = {
     "fill_property_addresses": (pc.fill_property_addresses, pc.FILL_PROPERTY_ADDRESSES_SQL),
     "fill_candidates": (pc.property_fill_candidates, pc.FILL_CANDIDATES_SQL),
     "unfilled_addresses": (pc.unfilled_addresses, pc.UNFILLED_ADDRESSES_SQL),
+    "conflicting_parcel_addresses": (pc.conflicting_parcel_addresses, pc.CONFLICTING_PARCEL_ADDRESSES_SQL),
     "parcel_address_pairs": (pc.parcel_address_pairs, pc.PARCEL_ADDRESS_PAIRS_SQL),
     "split_property_address": (pc.split_property_address, pc.SPLIT_PROPERTY_ADDRESS_SQL),
     "split_owner_address": (pc.split_owner_address, pc.SPLIT_OWNER_ADDRESS_SQL),

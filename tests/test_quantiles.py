@@ -29,3 +29,10 @@ def test_describe_all_null_and_single_value(spark):
     rows = {r.column_name: r for r in describe_numeric(df, ["a", "b"]).collect()}
     assert rows["a"]["count"] == 0 and rows["a"].p50 is None and rows["a"].mean is None
     assert rows["b"]["count"] == 1 and rows["b"].p25 == rows["b"].p75 == 5.0 and rows["b"].std is None
+
+
+def test_few_distinct_values_with_small_bands(spark):
+    for values in ([1.0] * 500 + [2.0] * 500, [1.0, 2.0, 3.0, 4.0] * 250, [1.0] * 250 + [5.0] * 750):
+        df = spark.createDataFrame([(v,) for v in values], "v double")
+        row = describe_numeric(df, ["v"], band_limit=10).first()
+        assert [row.p25, row.p50, row.p75] == np.quantile(values, [0.25, 0.5, 0.75]).tolist()

@@ -116,3 +116,34 @@ def test_batch_job_rerun(spark, scratch_dir):
     first = sorted(wl.run_load_order_workbooks(*args).collect())
     assert sorted(wl.run_load_order_workbooks(*args).collect()) == first
     assert spark.read.parquet(f"{scratch_dir}/bad").count() == 2
+
+
+def damage(content, member, how):
+    """Spoil one member of a ZIP made for this test: its data or its encryption flag."""
+    raw = bytearray(content)
+    name = member.encode()
+    local, listed = raw.find(name), raw.rfind(name)
+    if how == "encrypted":
+        raw[local - 24] |= 1
+        raw[listed - 38] |= 1
+    else:
+        start = local + len(name)
+        raw[start:start + 12] = b"\xff" * 12
+    return bytes(raw)
+
+
+def test_damaged_members_leave_the_rest_readable(spark):
+    good = make_xlsx([HEADER, ROW])
+    wide = make_xlsx([HEADER, {**ROW, 4: 1e300, 6: 1e25}])
+    rows = [(f"/landing/{how}.zip", damage(make_zip([("good.xlsx", good), ("zbad.xlsx", good)]), "zbad.xlsx", how))
+            for how in ("encrypted", "stream")] + [("/landing/wide.zip", make_zip([("wide.xlsx", wide)]))]
+    files = spark.createDataFrame([(p, len(c), c) for p, c in rows], "path string, length bigint, content binary")
+    listed = {(r.path, r.member) for r in archives.list_archive_members(files).collect()}
+    assert listed == {("/landing/encrypted.zip", "good.xlsx"), ("/landing/stream.zip", "good.xlsx"),
+                      ("/landing/wide.zip", "wide.xlsx")}
+    bad = {(r.path, r.member) for r in archives.unreadable_archives(files).collect()}
+    assert bad == {("/landing/encrypted.zip", "zbad.xlsx"), ("/landing/stream.zip", "zbad.xlsx")}
+    lines = {r.source_path: r for r in wl.load_order_workbooks(files).collect()}
+    assert len(lines) == 3
+    assert (lines["/landing/wide.zip"].order_date, lines["/landing/wide.zip"].unit_price) == (None, None)
+    assert {r.path for r in wl.unreadable_workbook_archives(files).collect()} == {p for p, _ in bad}
