@@ -28,7 +28,7 @@ WINDOW_WORDS = 35
 
 # Text hashed at once, and text whose probes one group compares.
 BLOCK_BYTES = 4 << 20
-BYTES_PER_GROUP = 24 << 20
+BYTES_PER_GROUP = 8 << 20
 
 # The two low bits of a packed probe.
 REFERENCE, REPEATED = np.uint64(2), np.uint64(1)

@@ -2,8 +2,8 @@
 
 Every sentence gets the sum of its words' learned weights, and a document the
 score of its worst sentence.  While learning, each sentence that names a group
-of people is also read with the other groups' names in its place, and any
-change of score is penalised.  The mere mention of a group then adds nothing.
+of people is also read with the other groups' names in its place and without
+the name, and any change of score is penalised.  The mere mention of a group then adds nothing.
 """
 
 from __future__ import annotations
@@ -131,7 +131,8 @@ def train(texts: Sequence[str], labels: Sequence[int], terms: Sequence[Sequence[
 
     A document's label is that of its worst sentence, which is chosen anew in
     every round.  ``swap_penalty`` weighs the squared change of score under a
-    swap of identity terms against the logistic loss.
+    swap of identity terms, and when the term is left out, against the logistic
+    loss.
     """
     target = np.asarray(labels, float)
     if not len(target) or target.min() == target.max():
@@ -171,9 +172,10 @@ def train(texts: Sequence[str], labels: Sequence[int], terms: Sequence[Sequence[
         gradient = np.bincount(feature, blame[sentence], len(chosen)) + DECAY * weights
         if len(own):
             mine, theirs = place[own], place[other]
-            change = (weights[mine].sum(axis=1) - weights[theirs].sum(axis=1)) * (2 * swap_penalty / len(own))
-            change = np.repeat(change, own.shape[1])
-            gradient += np.bincount(mine.ravel(), change, len(chosen)) - np.bincount(theirs.ravel(), change, len(chosen))
+            named, renamed = weights[mine].sum(axis=1), weights[theirs].sum(axis=1)
+            scale = 2 * swap_penalty / len(own)
+            for features, change in ((mine, 2 * named - renamed), (theirs, renamed - named)):
+                gradient += np.bincount(features.ravel(), np.repeat(change * scale, own.shape[1]), len(chosen))
         gradient = np.append(gradient, blame.sum())
         first = 0.9 * first + 0.1 * gradient
         second = 0.99 * second + 0.01 * gradient ** 2
