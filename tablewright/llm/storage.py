@@ -7,21 +7,27 @@ from pyspark.sql import DataFrame
 from tablewright.session import new_run_dir
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_ROWS = ("spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.parquet.columnarReaderBatchSize")
 
 
-def materialise(df: DataFrame, purpose: str) -> DataFrame:
+def materialise(df: DataFrame, purpose: str, batch_rows: int | None = None) -> DataFrame:
     """Write ``df`` to a new folder under ``spark.checkpoint.dir`` and read it back.
 
     Later steps start from the stored rows, so a lost executor costs no more
     than the tasks it was running.  Shuffle files of the finished write are
     deleted at once instead of staying until the driver collects its garbage.
+    ``batch_rows`` limits the rows that a task reads from Parquet or sends to
+    Python at once, for inputs whose single rows take megabytes.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, purpose)
-    before = spark.conf.get(_CLEANUP)
-    spark.conf.set(_CLEANUP, "true")
+    settings = {_CLEANUP: "true"} | ({key: str(batch_rows) for key in _BATCH_ROWS} if batch_rows else {})
+    before = {key: spark.conf.get(key) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         df.write.parquet(path)
     finally:
-        spark.conf.set(_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     return spark.read.schema(df.schema).parquet(path)

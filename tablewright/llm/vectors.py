@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewright.llm.components import forest, smallest_linked
 from tablewright.llm.storage import materialise
@@ -26,11 +27,12 @@ MIN_COSINE = 0.98
 
 # Vectors to fit the index on, coarse lists, and groups of dimensions.
 SAMPLE_ROWS = 20_000
-LISTS = 64
+LISTS = 16
 SUBSPACES = 8
 
-# Vectors of one list that are compared at once.
-TILE = 1 << 13
+# Vectors of one list that are compared at once, and vectors placed at once.
+TILE = 1 << 12
+PORTION = 512
 
 
 @dataclass
@@ -92,9 +94,12 @@ def lists_in_reach(vectors: np.ndarray, centroids: np.ndarray, reach: float) ->
     return np.nonzero(distance - distance[np.arange(len(home)), home][:, None] <= 2 * reach * apart + 1e-9)
 
 
-def _unit(column: pa.Array) -> np.ndarray:
-    raw = column.flatten().to_numpy(zero_copy_only=False).astype(float)
-    rows = raw.reshape(len(column), -1)
+def _rows(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
+    rows = rows.astype(float)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
@@ -105,16 +110,17 @@ def _placed(distinct: DataFrame, quantiser: Quantiser, reach: float) -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = Quantiser(*sent.value)
         for batch in batches:
-            for low in range(0, batch.num_rows, TILE):
-                part = batch.slice(low, TILE)
-                vectors = _unit(part.column("embedding"))
+            for low in range(0, batch.num_rows, PORTION):
+                part = batch.slice(low, PORTION)
+                given = _rows(part.column("embedding"))
+                vectors = _unit(given)
                 home = _squares(vectors, index.centroids).argmin(axis=1)
                 row, visited = lists_in_reach(vectors, index.centroids, reach)
                 row, place = np.append(np.arange(len(home)), row), np.append(home, visited)
-                taken = part.take(pa.array(row))
+                taken = part.select(["label", "vec_id", "copies"]).take(pa.array(row))
                 yield pa.RecordBatch.from_arrays([
                     taken.column("label"), pa.array(place.astype(np.int32)), pa.array(np.arange(len(row)) < len(home)),
-                    taken.column("vec_id"), taken.column("copies"), pa.array([v.tobytes() for v in vectors[row]])],
+                    taken.column("vec_id"), taken.column("copies"), pa.array([v.tobytes() for v in given[row]])],
                     ["label", "list", "stored", "vec_id", "copies", "vector"])
 
     kind = distinct.schema["label"].dataType.simpleString()
@@ -157,7 +163,7 @@ def near_in_tile(queries: np.ndarray, stored: np.ndarray, centroid: np.ndarray,
             yield a[near] + low, b[near]
 
 
-def _tile_links(tiles: DataFrame, quantiser: Quantiser, min_cosine: float) -> DataFrame:
+def _tile_links(tiles: DataFrame, quantiser: Quantiser, min_cosine: float, number: type) -> DataFrame:
     """Per tile pair: how many vectors each query links to, and links that join what is near."""
     stored = tiles.where("stored").select("label", "list", *[F.col(c).alias(f"s_{c}") for c in ("ids", "copies", "vectors")])
     visits = tiles.where("NOT stored").select("label", "list", "ids", "vectors")
@@ -169,7 +175,7 @@ def _tile_links(tiles: DataFrame, quantiser: Quantiser, min_cosine: float) -> Da
         for batch in batches:
             for r in range(batch.num_rows):
                 ids, own, copies = (np.frombuffer(batch.column(c)[r].as_buffer(), "<i8") for c in ("ids", "s_ids", "s_copies"))
-                queries, held = (np.frombuffer(batch.column(c)[r].as_buffer(), float).reshape(-1, width)
+                queries, held = (_unit(np.frombuffer(batch.column(c)[r].as_buffer(), number).reshape(-1, width))
                                  for c in ("vectors", "s_vectors"))
                 everyone, places = np.unique(np.concatenate([ids, own]), return_inverse=True)
                 label, links = np.arange(len(everyone)), np.zeros(len(ids), np.int64)
@@ -200,7 +206,10 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     NULL, if the vector is all zero, or if it holds a NULL, NaN or infinity.
     Equal vectors are compared once and counted each.
     """
-    vectors = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"), "label")
+    vectors = vectors.select(F.col("vec_id").cast("bigint"), "embedding", "label")
+    number = np.float32 if vectors.schema["embedding"].dataType.elementType == T.FloatType() else np.float64
+    if number == np.float64:
+        vectors = vectors.withColumn("embedding", F.col("embedding").cast("array<double>"))
     usable = (F.col("label").isNotNull() & F.col("vec_id").isNotNull() & F.exists("embedding", lambda v: v != 0)
               & F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))))
     groups = vectors.where(usable).groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
@@ -208,9 +217,10 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     sample = groups.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("embedding").toArrow()["embedding"]
     if not len(sample):
         return vectors.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
-    quantiser = fit(_unit(sample.combine_chunks()))
+    quantiser = fit(_unit(_rows(sample.combine_chunks())))
     placed = materialise(_placed(groups, quantiser, np.sqrt(2 - 2 * min_cosine)), "vector-lists")
-    found = materialise(_tile_links(materialise(_packed(placed), "vector-tiles"), quantiser, min_cosine), "vector-links")
+    tiles = materialise(_packed(placed), "vector-tiles")
+    found = materialise(_tile_links(tiles, quantiser, min_cosine, number), "vector-links", batch_rows=4)
     counts = found.where("links IS NOT NULL").groupBy(F.col("a").alias("linked")).agg(F.sum("links").alias("links"))
     joined = smallest_linked(found.where("b IS NOT NULL").select("a", "b"))
     known = (groups.join(counts, F.col("vec_id") == F.col("linked"), "left").join(joined, F.col("vec_id") == F.col("id"), "left")
