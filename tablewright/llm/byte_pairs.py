@@ -31,7 +31,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 
 # Text handled at once, and pieces merged by one query.
 BLOCK_BYTES = 2 << 20
-PIECES_PER_QUERY = 40_000
+PIECES_PER_QUERY = 20_000
 
 # A recursive step visits every token of a piece, so the steps of one piece
 # cost the square of its length.  Longer pieces are merged with a heap.
@@ -93,7 +93,7 @@ class Merger:
                   for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
         pairs = np.array(list(merges), np.int64).reshape(-1, 2)
         self.merges = merges
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         self._table("merges", neighbours=pairs[:, 0] * 65536 + pairs[:, 1],
                     merged=np.array(list(merges.values()), np.int32))
         self._table("vocabulary", token=np.array(list(ranks.values()), np.int32),
@@ -183,7 +183,7 @@ def encode(docs: DataFrame, rank_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merger = kept(("merger", content.value), lambda: Merger(parse_ranks(content.value)))
-        codes = kept(("piece ids", content.value), lambda: PieceCodes(merger.encode))
+        codes = kept(("piece ids", content.value), lambda: PieceCodes(merger.encode, 1 << 20))
         classes = kept("character classes", character_classes)
         for batch in batches:
             rest = batch.drop_columns(["text"])

@@ -215,7 +215,7 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
     left out).
     """
     index = build_index(docs)
-    found = materialise(search(index, items, window_words), "phrase-matches")
+    found = materialise(search(index, items, window_words), "phrase-matches", batch_rows=8)
     earlier = Window.partitionBy("segment", "slot").orderBy("first_word", "end_word").rowsBetween(
         Window.unboundedPreceding, -1)
     new_words = F.greatest(F.lit(0), F.col("end_word") - F.greatest("first_word", F.coalesce(F.max("end_word").over(earlier), F.lit(0))))

@@ -162,7 +162,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     prints = materialise(fingerprints(docs, shingle_words), "fingerprints")
     distinct = materialise(prints.groupBy("print").agg(F.min("doc_id").alias("doc_id")).where("doc_id IS NOT NULL"),
                            "fingerprints")
-    joined = smallest_linked(near_links(distinct, max_bits))
+    joined = smallest_linked(materialise(near_links(distinct, max_bits), "near-links", batch_rows=4))
     groups = distinct.join(joined, F.col("doc_id") == F.col("id"), "left").select(
         F.col("print").alias("group_print"), F.coalesce("component", "doc_id").alias("component_id"))
     return prints.join(groups, F.col("print") == F.col("group_print"), "left").drop("group_print")
