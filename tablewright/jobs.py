@@ -12,6 +12,7 @@ from tablewright.plans import property_cleaning as pc
 from tablewright.plans import property_load as pl
 from tablewright.plans import sales_analysis as sa
 from tablewright.plans import sales_report
+from tablewright.plans import baskets, daily_sales, forecast, parcels, seating
 from tablewright.plans import feed as fd
 from tablewright.plans import workbook_load as wl
 from tablewright.sources import archives
@@ -235,6 +236,26 @@ def pizza_name_variants(spark, data_dir):
     return sa.pizza_name_variants(_lines(spark, data_dir))
 
 
+def pizzas_bought_together(spark, data_dir):
+    return baskets.pizzas_bought_together(_lines(spark, data_dir), read_table(spark, data_dir, "pizza_menu"))
+
+
+def forecast_hourly_units(spark, data_dir):
+    return forecast.forecast_hourly_units(_lines(spark, data_dir))
+
+
+def seat_utilization_by_hour(spark, data_dir):
+    return seating.seat_utilization_by_hour(read_table(spark, data_dir, "table_visits"))
+
+
+def parcel_register(spark, data_dir):
+    return parcels.parcel_register(pc.clean_property_sales(_sales(spark, data_dir)))
+
+
+def repeat_sale_price_index(spark, data_dir):
+    return parcels.repeat_sale_price_index(pc.clean_property_sales(_sales(spark, data_dir)))
+
+
 # ------------------------------------------------- property CSV exports
 
 def _csv_lines(spark, data_dir):
@@ -315,6 +336,17 @@ def load_order_workbooks(spark, data_dir, output_dir=None):
         f"{out}/unreadable_files", f"{out}/work", _spread(spark))
 
 
+def daily_product_sales(spark, data_dir, output_dir=None):
+    """Daily sales from workbooks, order-line table and feed; the table and
+    the list of unreadable files go under ``output_dir``."""
+    ensure_utc(spark)
+    out = output_dir or new_run_dir(spark, "daily-product-sales")
+    return daily_sales.run_daily_product_sales(
+        spark, table_path(data_dir, "order_workbook_files"), table_path(data_dir, "pizza_order_lines"),
+        table_path(data_dir, "order_line_feed"), f"{out}/daily_sales", f"{out}/unreadable_files",
+        f"{out}/work", _spread(spark))
+
+
 # ------------------------------------------------------------ till feed
 
 def _feed(spark, data_dir):

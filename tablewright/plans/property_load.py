@@ -40,6 +40,22 @@ NUMBER_COLUMNS = [f.name for f in RAW_SCHEMA.fields
                   if isinstance(f.dataType, T.NumericType) and f.name != "uniqueid"]
 
 
+def load_multiline_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The typed sale table from CSV files whose quoted fields may span lines.
+
+    Each file starts with a header line.  Text is kept exactly as written;
+    empty fields, numbers that cannot be read and an acreage that is not finite
+    become NULL.  A record's lines need the ones before them, so Spark streams
+    each file through one task; spread large exports over many files.
+    """
+    text = T.StructType([T.StructField(c, T.StringType()) for c in RAW_COLUMNS])
+    records = spark.read.schema(text).csv(path, header=True, multiLine=True, quote='"', escape='"', lineSep="\n")
+    finite = ~F.isnan("acreage") & (F.abs("acreage") != float("inf"))
+    return (records.select(*[F.nullif(F.col(f.name), F.lit("")).try_cast(f.dataType).alias(f.name)
+                             for f in RAW_SCHEMA.fields])
+            .withColumn("acreage", F.when(finite, F.col("acreage"))))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every non-blank, non-header line with its raw fields and verdict.
 

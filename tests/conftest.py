@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from tablewright.session import DEFAULT_CONF
 
 TABLES = ["pizza_menu", "pizza_order_lines", "order_line_feed", "property_sales",
-          "property_sale_csv", "order_workbook_files", "orders", "lineitem", "part"]
+          "property_sale_csv", "order_workbook_files", "table_visits", "orders", "lineitem", "part"]
 
 
 def data_root() -> str:
