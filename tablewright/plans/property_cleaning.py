@@ -37,6 +37,7 @@ from tablewright.operators.repair import (
     rank_in_groups,
 )
 from tablewright.session import new_run_dir
+from tablewright.sources.tables import write_table
 
 RAW_COLUMNS = [
     "uniqueid", "parcelid", "landuse", "propertyaddress", "saledate", "saleprice",
@@ -269,10 +270,11 @@ def find_duplicate_sales(raw: DataFrame) -> DataFrame:
 
     Only groups holding two or more rows are numbered, and the numbering is
     the cell-wise ``rank_in_groups``, so one sale copied many times is still
-    spread over many tasks.
+    spread over many tasks.  The keys are written once and read by each step.
     """
     df = blank_text_to_null(raw.select(*RAW_COLUMNS))
     df = duplicate_key(fill_addresses(df, ignore_case=True)).select("uniqueid", "parcelid", "_dup_key")
+    df = write_table(df, new_run_dir(raw.sparkSession, "duplicate-keys"))
     groups = (df.groupBy("_dup_key")
               .agg(F.min("uniqueid").alias("kept_uniqueid"), F.count(F.lit(1)).alias("_n"))
               .where(F.col("_n") > 1).drop("_n"))
@@ -282,9 +284,14 @@ def find_duplicate_sales(raw: DataFrame) -> DataFrame:
 
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:
-    """The four checks the cleaning relies on, as (check_name, violations)."""
+    """The four checks the cleaning relies on, as (check_name, violations).
+
+    The filled sales are written once, and each check reads its columns.
+    """
     df = blank_text_to_null(raw.select(*RAW_COLUMNS))
-    df = recode_vacancy(fill_addresses(df, ignore_case=True))
+    df = recode_vacancy(fill_addresses(df, ignore_case=True)).select(
+        "uniqueid", "soldasvacant", *DUPLICATE_KEY)
+    df = write_table(df, new_run_dir(raw.sparkSession, "filled-sales"))
     unfilled = df.agg(F.count_if(F.col("propertyaddress").isNull()).alias("v")) \
         .select(F.lit("unfilled_address").alias("check_name"), "v")
     conflicting = (df.where(F.col("propertyaddress").isNotNull())
