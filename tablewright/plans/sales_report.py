@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tablewright.plans import sales_analysis as sa
 from tablewright.plans.workbook_load import load_order_workbooks
-from tablewright.operators.profile import null_counts
+from tablewright.operators.profile import null_counts, schema_profile
 
 REPORT_SCHEMA = "section string, item string, rank int, value double"
 
@@ -50,7 +50,11 @@ def report_sections(lines: DataFrame) -> DataFrame:
     parts = [
         _wide("profile", base.agg(F.count(F.lit(1)).alias("rows"))),
         _wide("profile", sa.order_lines_duplicate_count(base)),
+        _rows("schema", schema_profile(base).withColumn("column", F.concat_ws(" ", "column_name", "data_type")),
+              "column", "non_null", "position"),
         _rows("null_counts", null_counts(base), "column_name", "nulls"),
+        _measures("describe", sa.order_lines_describe(base), "column_name",
+                  ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]),
         _rows("busiest_months", sa.busiest_months(base), "month", "n_lines"),
         _rows("busiest_weekdays", sa.busiest_weekdays(base), "weekday", "n_lines"),
         _rows("busiest_hours", sa.busiest_hours(base), "order_hour", "n_lines"),

@@ -21,3 +21,6 @@ def test_report_sections_match_queries(spark):
     assert sorted((v[0], k, v[1]) for k, v in by_section["best_sellers_by_name"].items()) == best
     assert by_section["profile"]["rows"][1] == lines.count()
     assert set(by_section["peak_period_units"]) == {"1-2", "3-4"}
+    described = {r.column_name: r for r in sa.order_lines_describe(lines).collect()}
+    assert {k: v[1] for k, v in by_section["describe_p50"].items()} == {c: r.p50 for c, r in described.items()}
+    assert by_section["schema"]["order_id bigint"] == (2, lines.count())
