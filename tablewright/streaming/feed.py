@@ -8,135 +8,87 @@ Two streaming queries read the feed:
   ``feed_seq``) and its delivery count.  In update mode each micro-batch
   emits the new current version of every line it touched; the sink writes
   them under the batch id, and the current order-line table is the latest
-  version of each line.  Everything stays on the JVM.
-
-* **rollups** - a stateful processor (``transformWithStateInPandas``) holds
-  every line's current version in a map state, the lines spread over a
-  fixed number of hash buckets, and for every line a micro-batch touches
-  emits a retraction (-1) of the version it held and an insertion (+1) of
-  the new one.  Redeliveries cancel out, amendments replace old values,
-  late deliveries apply whenever they arrive.  Each
-  batch's changes are summed into small delta tables (lines and units per
-  order date and hour, per month and order, per product) whose running sums
-  are the current counts.  Work per batch is proportional to the batch: one
-  Python call per touched bucket and one map-state lookup per touched line.
-
-Sinks write each micro-batch under its batch id, so a batch replayed after a
-restart replaces its own output and nothing is counted twice.
+  version of each line.
+
+* **rollups** - each micro-batch looks up the versions that its lines held
+  before in the table of earlier changes, and writes for every line the
+  version before and the one now.  Rollups (lines and units per order date and
+  hour, per month and order, per product) add what a line says now and take
+  off what it said before, so redeliveries cancel out, amendments replace old
+  values, and late deliveries apply whenever they arrive.  The running sums of
+  these small tables are the current counts.
+
+Everything stays on the JVM.  Sinks write each micro-batch under its batch id
+and read only earlier batches, so a batch replayed after a restart replaces its
+own output and nothing is counted twice.  Every so many batches the earlier
+ones are merged, which bounds what a batch or a reader has to go through.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from tablewright.functions import month_name
 from tablewright.operators.aggregates import top_k
-from tablewright.plans.feed import CURRENT_COLUMNS, late_deliveries
-from tablewright.streaming.common import read_batches, run_to_end, write_batch
+from tablewright.plans.feed import CURRENT_COLUMNS, PAYLOAD, current_lines, late_deliveries
+from tablewright.streaming.common import batch_path, merge_batches, read_batches, run_to_end, write_batch
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# Batches after which earlier ones are merged.
+MERGE_EVERY = 32
 
-VERSION_FIELDS = ["order_id", "pizza_id", "quantity", "order_ts", "total_price",
-                  "arrived_at", "feed_seq"]
+VERSION_FIELDS = ["arrived_at", "feed_seq", *PAYLOAD]
 
-CHANGE_SCHEMA = ("order_details_id bigint, sign int, order_id bigint, pizza_id string, "
-                 "quantity int, order_ts timestamp, total_price decimal(12,2), "
-                 "arrived_at timestamp, feed_seq bigint, deliveries bigint")
-
-STATE_SCHEMA = ("order_id bigint, pizza_id string, quantity int, order_ts timestamp, "
-                "total_price decimal(12,2), arrived_at timestamp, feed_seq bigint, "
-                "deliveries bigint")
-
-CHANGE_COLUMNS = ["order_details_id", "sign"] + VERSION_FIELDS + ["deliveries"]
+_VERSION = ("struct<arrived_at: timestamp, feed_seq: bigint, order_id: bigint, pizza_id: string, "
+            "quantity: int, order_ts: timestamp, total_price: decimal(12,2)>")
+CHANGE_SCHEMA = f"order_details_id bigint, now {_VERSION}, before {_VERSION}"
 
 HOURLY_SCHEMA = "order_date date, order_hour int, d_lines bigint, d_units bigint"
 MONTHLY_SCHEMA = "month string, order_id bigint, d_lines bigint, d_units bigint, d_revenue decimal(22,2)"
 PRODUCT_SCHEMA = "pizza_id string, d_lines bigint, d_units bigint"
 
 
-# Lines are spread over this many state groups; each group keeps one map
-# entry per line, so a micro-batch costs one Python call per group it
-# touches rather than one per line.
-DEFAULT_STATE_BUCKETS = 1024
+def held_versions(earlier: DataFrame, lines: DataFrame) -> DataFrame:
+    """The latest version in ``earlier`` changes of each of the given ``lines``.
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    New and amended lines have neighbouring ids.  Only that range of ids is
+    read, which the sorted files of merged batches can skip to.
+    """
+    span = lines.agg(F.min("order_details_id").alias("low"), F.max("order_details_id").alias("high")).first()
+    line = F.col("order_details_id")
+    near = earlier.where(line.isNull() | line.between(span.low, span.high))
+    ids = lines.select(line.alias("touched"))
+    return latest_versions(near.join(ids, line.eqNullSafe(F.col("touched")), "left_semi"))
 
 
-def _naive(ts):
-    """A pandas Timestamp without zone (UTC wall time), or None."""
-    if ts is None or (not isinstance(ts, pd.Timestamp) and pd.isna(ts)):
-        return None
-    ts = pd.Timestamp(ts)
-    return ts.tz_convert("UTC").tz_localize(None) if ts.tzinfo is not None else ts
+def latest_versions(changes: DataFrame) -> DataFrame:
+    """One row per line with its latest version, as a change from nothing."""
+    return (changes.groupBy("order_details_id").agg(F.max("now").alias("now"))
+            .select("order_details_id", "now", F.lit(None).cast(_VERSION).alias("before")))
 
 
-class LineVersionTracker(StatefulProcessor):
-    """Keeps each line's current version in a map state of its bucket.
+def line_changes(deliveries: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Per delivered line: its version ``now`` and, if it had one, ``before``.
 
-    For every line in a micro-batch the latest of its new deliveries (by
-    ``arrived_at``, then ``feed_seq``) is compared with the version held; the
-    later one becomes current.  The held version is emitted with sign -1 and
-    the current one with sign +1, together with the running delivery count.
+    ``deliveries`` has one row per line, the latest of the new ones.  If an
+    ``earlier`` version arrived later than that, it stays current.
     """
+    new = deliveries.select("order_details_id", F.struct(*VERSION_FIELDS).alias("now"), F.lit(None).cast(_VERSION).alias("before"))
+    if earlier is None:
+        return new
+    held = held_versions(earlier, deliveries).withColumn("before", F.col("now"))
+    return (new.unionByName(held).groupBy("order_details_id")
+            .agg(F.max("now").alias("now"), F.max("before").alias("before")))
 
-    def init(self, handle) -> None:
-        self.lines = handle.getMapState("lines", "order_details_id bigint", STATE_SCHEMA)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        batch = batch.sort_values(["order_details_id", "arrived_at", "feed_seq"], kind="mergesort")
-        counts = batch.groupby("order_details_id", sort=False).size()
-        latest = batch.drop_duplicates("order_details_id", keep="last").set_index("order_details_id")
-        latest["_n"] = counts
-        out = []
-        for line_id, *fields, n in latest[VERSION_FIELDS + ["_n"]].itertuples(name=None):
-            line_id = int(line_id)
-            new = list(fields)
-            new[3], new[5] = _naive(new[3]), _naive(new[5])
-            deliveries = int(n)
-            held = self.lines.getValue((line_id,))
-            if held is not None:
-                old = list(held)
-                old[3], old[5] = _naive(old[3]), _naive(old[5])
-                deliveries += int(old[7])
-                if (old[5], old[6]) > (new[5], new[6]):
-                    new = old[:7]
-                out.append([line_id, -1] + old[:7] + [int(old[7])])
-            out.append([line_id, 1] + new + [deliveries])
-            self.lines.updateValue((line_id,), tuple(new) + (deliveries,))
-        yield pd.DataFrame(out, columns=CHANGE_COLUMNS)
-
-    def close(self) -> None:
-        pass
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Select the RocksDB state store, which the map state needs, unless the
-    session already names a provider of its own."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(key, DEFAULT_PROVIDER) == DEFAULT_PROVIDER:
-        spark.conf.set(key, ROCKSDB_PROVIDER)
-
-
-def feed_changes(feed_stream: DataFrame, buckets: int = DEFAULT_STATE_BUCKETS) -> DataFrame:
-    """The signed change stream of current line versions.
-
-    ``buckets`` decides which state group holds a line, so it must stay the
-    same for as long as a checkpoint is reused.
-    """
-    use_rocksdb_state(feed_stream.sparkSession)
-    keyed = feed_stream.select("order_details_id", *VERSION_FIELDS).withColumn(
-        "_bucket", F.pmod(F.xxhash64("order_details_id"), F.lit(buckets)))
-    return keyed.groupBy("_bucket").transformWithStateInPandas(
-        LineVersionTracker(), CHANGE_SCHEMA, "Append", "None")
+
+def signed_versions(changes: DataFrame) -> DataFrame:
+    """What to add to a rollup (``sign`` 1) and what to take off it (-1)."""
+    both = F.array(F.struct(F.lit(1).alias("sign"), F.col("now").alias("version")),
+                   F.struct(F.lit(-1).alias("sign"), F.col("before").alias("version")))
+    return (changes.where(~F.col("now").eqNullSafe(F.col("before"))).select(F.explode(both).alias("side"))
+            .where("side.version IS NOT NULL").select("side.sign", "side.version.*"))
 
 
 def _signed(col: str):
@@ -164,7 +116,14 @@ def product_deltas(changes: DataFrame) -> DataFrame:
         F.coalesce(F.sum(_signed("quantity")), F.lit(0)).alias("d_units"))
 
 
-ROLLUPS = {"hourly": hourly_deltas, "monthly": monthly_deltas, "products": product_deltas}
+ROLLUPS = {"hourly": (hourly_deltas, HOURLY_SCHEMA), "monthly": (monthly_deltas, MONTHLY_SCHEMA),
+           "products": (product_deltas, PRODUCT_SCHEMA)}
+
+
+def summed_deltas(deltas: DataFrame) -> DataFrame:
+    """Add up the ``d_`` columns over rows that agree in all others."""
+    sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in deltas.schema.fields if f.name.startswith("d_")]
+    return deltas.groupBy(*[c for c in deltas.columns if not c.startswith("d_")]).agg(*sums)
 
 
 VERSION_SCHEMA = ("order_details_id bigint, order_id bigint, pizza_id string, quantity int, "
@@ -172,76 +131,74 @@ VERSION_SCHEMA = ("order_details_id bigint, order_id bigint, pizza_id string, qu
                   "feed_seq bigint, deliveries bigint")
 
 
-def current_versions(feed_stream: DataFrame) -> DataFrame:
-    """Per line: the current version and the delivery count so far."""
-    latest = F.max(F.struct("arrived_at", "feed_seq", *VERSION_FIELDS[:5])).alias("_v")
-    agg = feed_stream.groupBy("order_details_id").agg(latest, F.count(F.lit(1)).alias("deliveries"))
-    return agg.select("order_details_id", *[F.col(f"_v.{c}").alias(c) for c in VERSION_FIELDS[:5]],
-                      F.col("_v.arrived_at").alias("arrived_at"),
-                      F.col("_v.feed_seq").alias("feed_seq"), "deliveries")
-
-
 def start_current_lines(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                        available_now: bool = True):
+                        available_now: bool = True, merge_every: int = MERGE_EVERY):
     """Start the current-lines query; it writes ``out_dir/versions`` batch by batch."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        merge_batches(feed_stream.sparkSession, f"{out_dir}/versions", VERSION_SCHEMA, batch_id, _latest_lines, merge_every)
         write_batch(batch, f"{out_dir}/versions", batch_id)
 
-    writer = (current_versions(feed_stream).writeStream.foreachBatch(sink)
+    writer = (current_lines(feed_stream).writeStream.foreachBatch(sink)
               .option("checkpointLocation", checkpoint_dir).outputMode("update"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def run_current_lines(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
+def run_current_lines(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str,
+                      merge_every: int = MERGE_EVERY) -> None:
     """Process everything available, then stop; resumes from the checkpoint."""
-    run_to_end(start_current_lines(feed_stream, out_dir, checkpoint_dir))
+    run_to_end(start_current_lines(feed_stream, out_dir, checkpoint_dir, merge_every=merge_every))
 
 
-def current_order_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current order-line table: the latest version of every line.
+def _latest_lines(versions: DataFrame) -> DataFrame:
+    """The latest version of every line.
 
     A line's versions only ever move forward, so the latest is the ``max``
     over its written versions, reduced map-side.
     """
-    versions = read_batches(spark, f"{out_dir}/versions", VERSION_SCHEMA)
-    latest = F.max(F.struct("arrived_at", "feed_seq", "deliveries", *VERSION_FIELDS[:5])).alias("_v")
-    agg = versions.groupBy("order_details_id").agg(latest)
-    return agg.select("order_details_id", *[F.col(f"_v.{c}").alias(c) for c in VERSION_FIELDS[:5]],
-                      F.col("_v.arrived_at").alias("arrived_at"),
-                      F.col("_v.feed_seq").alias("feed_seq"),
-                      F.col("_v.deliveries").alias("deliveries")).select(*CURRENT_COLUMNS)
+    latest = F.max(F.struct("arrived_at", "feed_seq", "deliveries", *PAYLOAD)).alias("_v")
+    return versions.groupBy("order_details_id").agg(latest).select("order_details_id", "_v.*").select(*CURRENT_COLUMNS)
+
+
+def current_order_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current order-line table: the latest version of every line."""
+    return _latest_lines(read_batches(spark, f"{out_dir}/versions", VERSION_SCHEMA))
 
 
 def start_feed_rollups(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                       available_now: bool = True, keep_changes: bool = False,
-                       rollups: Sequence[str] = tuple(ROLLUPS)):
-    """Start the rollup query; it writes the delta tables ``out_dir/<rollup>``
-    batch by batch, for the named ``rollups`` (and the signed changes to ``out_dir/changes`` when
-    ``keep_changes``).  Each micro-batch is persisted while it feeds the
-    rollups, so the stateful step runs once per batch."""
+                       available_now: bool = True, rollups: Sequence[str] = tuple(ROLLUPS),
+                       merge_every: int = MERGE_EVERY):
+    """Start the rollup query; it writes ``out_dir/changes`` and, for the named
+    ``rollups``, the delta tables ``out_dir/<rollup>`` batch by batch."""
+    spark = feed_stream.sparkSession
+    changes_dir = f"{out_dir}/changes"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        merge_batches(spark, changes_dir, CHANGE_SCHEMA, batch_id,
+                      lambda changes: latest_versions(changes).sort("order_details_id"), merge_every)
+        deliveries = current_lines(batch).persist()
         try:
-            if keep_changes:
-                write_batch(batch, f"{out_dir}/changes", batch_id)
-            for name in rollups:
-                write_batch(ROLLUPS[name](batch), f"{out_dir}/{name}", batch_id)
+            earlier = read_batches(spark, changes_dir, CHANGE_SCHEMA, before=batch_id) if batch_id else None
+            write_batch(line_changes(deliveries, earlier), changes_dir, batch_id)
         finally:
-            batch.unpersist()
-
-    writer = (feed_changes(feed_stream).writeStream.foreachBatch(sink)
+            deliveries.unpersist()
+        changes = signed_versions(spark.read.schema(CHANGE_SCHEMA).parquet(batch_path(changes_dir, batch_id)))
+        for name in rollups:
+            deltas, schema = ROLLUPS[name]
+            merge_batches(spark, f"{out_dir}/{name}", schema, batch_id, summed_deltas, merge_every)
+            write_batch(deltas(changes), f"{out_dir}/{name}", batch_id)
+
+    writer = (feed_stream.select("order_details_id", *VERSION_FIELDS).writeStream.foreachBatch(sink)
               .option("checkpointLocation", checkpoint_dir).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def run_feed_rollups(feed_stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                     rollups: Sequence[str] = tuple(ROLLUPS)) -> None:
+                     rollups: Sequence[str] = tuple(ROLLUPS), merge_every: int = MERGE_EVERY) -> None:
     """Process everything available, then stop; resumes from the checkpoint."""
-    run_to_end(start_feed_rollups(feed_stream, out_dir, checkpoint_dir, rollups=rollups))
+    run_to_end(start_feed_rollups(feed_stream, out_dir, checkpoint_dir, rollups=rollups, merge_every=merge_every))
 
 
 def units_by_hour(spark: SparkSession, out_dir: str) -> DataFrame:

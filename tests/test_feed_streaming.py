@@ -64,22 +64,23 @@ def feed_stream(spark, folder, schema):
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(folder)
 
 
-def test_current_lines_and_rollups_survive_restarts(spark, scratch_dir):
-    folder = data_dir("sf0.001")
+@pytest.mark.parametrize("table_set, merge_every", [("sf0.001", 32), ("odd", 32), ("sf0.001", 1), ("odd", 2)])
+def test_current_lines_and_rollups_survive_restarts(spark, scratch_dir, table_set, merge_every):
+    folder = data_dir(table_set)
     feed = read_table(spark, folder, "order_line_feed")
     landed = f"{scratch_dir}/landed"
     land = land_in_chunks(feed, "feed_seq", landed, 4)
     land(0)
     land(1)
     out, ck_cur, ck_roll = f"{scratch_dir}/out", f"{scratch_dir}/ck_cur", f"{scratch_dir}/ck_roll"
-    sf.run_current_lines(feed_stream(spark, landed, feed.schema), out, ck_cur)
-    sf.run_feed_rollups(feed_stream(spark, landed, feed.schema), out, ck_roll)
+    sf.run_current_lines(feed_stream(spark, landed, feed.schema), out, ck_cur, merge_every)
+    sf.run_feed_rollups(feed_stream(spark, landed, feed.schema), out, ck_roll, merge_every=merge_every)
     land(2)
     land(3)
     drop_last_commit(ck_cur)
     drop_last_commit(ck_roll)
-    sf.run_current_lines(feed_stream(spark, landed, feed.schema), out, ck_cur)
-    sf.run_feed_rollups(feed_stream(spark, landed, feed.schema), out, ck_roll)
+    sf.run_current_lines(feed_stream(spark, landed, feed.schema), out, ck_cur, merge_every)
+    sf.run_feed_rollups(feed_stream(spark, landed, feed.schema), out, ck_roll, merge_every=merge_every)
     want = fd.current_lines(feed).select(*fd.CURRENT_COLUMNS)
     got = sf.current_order_lines(spark, out)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
