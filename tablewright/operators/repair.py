@@ -9,7 +9,8 @@ rows cannot pin the work to one task:
   a shape adaptive execution can split when a key is skewed;
 * numbering rows inside a group (``rank_in_groups``) splits every group into
   cells of bounded id range, numbers rows inside each cell and adds the
-  counts of the earlier cells, so no task ever holds a whole group.
+  counts of the earlier cells level by level, so no task ever holds a whole
+  group, nor all its cells.
 """
 
 from __future__ import annotations
@@ -131,28 +132,43 @@ def keep_first_non_null_key(df: DataFrame, key: str, order_col: str) -> DataFram
 
 def rank_in_groups(df: DataFrame, group: str, order_col: str | None = None, name: str = "rn",
                    cell_width: int = 1 << 16, order_by: Sequence[str] | None = None,
-                   cell: Column | None = None) -> DataFrame:
+                   cells: Sequence[Column] | None = None) -> DataFrame:
     """Number rows 1, 2, ... within each ``group`` value in ascending order.
 
     By default the order is a unique integer ``order_col`` and each group is
     cut into cells of ``cell_width`` consecutive ids, so a cell never holds
     more than ``cell_width`` rows however large its group is.  For other
-    orders give ``order_by`` (the sort columns) and ``cell``, an integer
-    expression that never decreases along that order, such as the
-    millisecond of a timestamp.  Rows are numbered inside their cell, and
-    each cell adds the row counts of the group's earlier cells, taken from a
-    small per-cell count table.
+    orders give ``order_by`` (the sort columns) and ``cells``: integer
+    expressions from coarse to fine, such as the hour and the millisecond of a
+    timestamp, which together never decrease along that order.
+
+    Rows are numbered inside their finest cell.  Each level then adds the rows
+    of the earlier cells within the same coarser cell, so no window spans all
+    cells of a large group.  Rows whose group or cell is NULL are left out.
     """
     order = list(order_by) if order_by else [order_col]
-    if cell is None:
-        cell = F.floor(F.col(order_col) / F.lit(cell_width))
-    cells = df.withColumn("_cell", cell.cast("bigint"))
-    counts = cells.groupBy(group, "_cell").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(group).orderBy("_cell").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = counts.select(group, "_cell",
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    inner = Window.partitionBy(group, "_cell").orderBy(*order)
-    numbered = cells.withColumn("_inner", F.row_number().over(inner))
-    return (numbered.join(offsets, [group, "_cell"], "inner")
-            .select(*df.columns, (F.col("_offset") + F.col("_inner")).cast("int").alias(name)))
+    if cells is None:
+        width = F.lit(cell_width)
+        cells = [F.floor(F.col(order_col) / width / width), F.floor(F.col(order_col) / width)]
+    levels = [f"_cell{i}" for i in range(len(cells))]
+    placed = df.select("*", *[c.cast("bigint").alias(level) for c, level in zip(cells, levels)])
+    inner = Window.partitionBy(group, *levels).orderBy(*order)
+    numbered = placed.withColumn("_rank", F.row_number().over(inner).cast("bigint"))
+    offsets = rows_before_cells(placed, group, levels)
+    return (numbered.join(offsets, [group, *levels], "inner")
+            .select(*df.columns, (F.col("_before") + F.col("_rank")).cast("int").alias(name)))
+
+
+def rows_before_cells(placed: DataFrame, group: str, levels: Sequence[str]) -> DataFrame:
+    """For each finest cell, how many rows of its group lie in earlier cells (``_before``)."""
+    counts = placed.groupBy(group, *levels).agg(F.count(F.lit(1)).alias("_n"))
+    before = None
+    for depth in range(1, len(levels) + 1):
+        keys = [group, *levels[:depth]]
+        sizes = counts if depth == len(levels) else counts.groupBy(*keys).agg(F.sum("_n").alias("_n"))
+        earlier = Window.partitionBy(*keys[:-1]).orderBy(keys[-1]).rowsBetween(Window.unboundedPreceding, -1)
+        own = sizes.select(*keys, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_own"))
+        if before is not None:
+            own = own.join(before, keys[:-1]).withColumn("_own", F.col("_own") + F.col("_before")).drop("_before")
+        before = own.withColumnRenamed("_own", "_before")
+    return before

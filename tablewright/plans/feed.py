@@ -37,12 +37,13 @@ def number_deliveries(feed: DataFrame) -> DataFrame:
     """Each delivery with its number within its line (``delivery_no``, from 1),
     in ``arrived_at``, ``feed_seq`` order.
 
-    Lines are numbered in cells of one millisecond of arrival time, so a line
-    with very many deliveries is still spread over many tasks.
+    Lines are numbered in cells of one millisecond of arrival time within an
+    hour, so a line with very many deliveries is still spread over many tasks.
     """
+    arrived = F.unix_micros("arrived_at")
     return rank_in_groups(
         feed, "order_details_id", name="delivery_no", order_by=["arrived_at", "feed_seq"],
-        cell=F.floor(F.unix_micros(F.col("arrived_at")) / F.lit(1000)))
+        cells=[F.floor(arrived / F.lit(3_600_000_000)), F.floor(arrived / F.lit(1000))])
 
 
 def delivery_audit(feed: DataFrame) -> DataFrame:

@@ -361,15 +361,15 @@ def parcel_sale_history(raw: DataFrame) -> DataFrame:
     """Each cleaned sale with a parsed date, numbered within its parcel in date
     order (ties by uniqueid), with the previous sale's price and the change.
 
-    Sales are numbered in cells of one week of sale date, so a parcel with a
-    very large share of the sales is still spread over many tasks; the
-    previous sale is found by an equi-join on (parcel, sale number).
+    Sales are numbered in cells of one sale date and 65,536 record ids, so a
+    parcel with a very large share of the sales is still spread over many
+    tasks; the previous sale is found by an equi-join on (parcel, sale number).
     """
     sales = clean_property_sales(raw).where(F.col("newsaledate").isNotNull()).select(
         "uniqueid", "parcelid", "newsaledate", "saleprice")
     numbered = rank_in_groups(sales, "parcelid", name="sale_no",
                               order_by=["newsaledate", "uniqueid"],
-                              cell=F.floor(F.unix_date("newsaledate") / F.lit(7)))
+                              cells=[F.unix_date("newsaledate"), F.floor(F.col("uniqueid") / F.lit(1 << 16))])
     previous = numbered.select("parcelid", (F.col("sale_no") + 1).alias("sale_no"),
                                F.col("saleprice").alias("previous_saleprice"))
     return (numbered.join(previous, ["parcelid", "sale_no"], "left")

@@ -3,7 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tablewright.operators.repair import fill_from_peers, keep_first, rank_in_groups
+from tablewright.operators.repair import fill_from_peers, keep_first, rank_in_groups, rows_before_cells
 
 
 def skewed(spark, n=3000):
@@ -32,6 +32,25 @@ def test_rank_in_groups_with_struct_keys_and_nulls(spark):
     assert got.exceptAll(want).count() == 0
 
 
+def test_rank_in_groups_with_composite_cells(spark):
+    # made-up dates: a third of all rows share one group, and many of them one date
+    df = skewed(spark).withColumn("day", F.floor(F.sqrt("uid")).cast("int") % 7)
+    got = rank_in_groups(df, "g", order_by=["day", "uid"], cells=[F.col("day"), F.floor(F.col("uid") / 50)])
+    want = df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy("day", "uid")))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_no_offset_window_holds_a_hot_group(spark):
+    df = skewed(spark).select("g", F.floor(F.col("uid") / 100).alias("_cell0"), F.floor(F.col("uid") / 10).alias("_cell1"))
+    cells = df.distinct()
+    of_group = cells.where("g = 'hot'").count()
+    per_window = cells.groupBy("g", "_cell0").count().agg(F.max("count")).first()[0]
+    assert of_group > 300 and per_window <= 10
+    plan = rows_before_cells(df, "g", ["_cell0", "_cell1"])._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert len(windows) == 2 and sum("_cell0" in w.split("], [")[1] for w in windows) == 1
+
+
 def test_keep_first_and_fill_on_hot_key(spark):
     df = skewed(spark)
     first = {r.g: r.uid for r in keep_first(df, F.col("g"), "uid").collect()}
