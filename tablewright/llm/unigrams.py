@@ -3,11 +3,13 @@
 An Aho-Corasick automaton finds all vocabulary pieces in a word.  Dynamic
 programming over their ends carries only the best score and its number of
 pieces.  Ties go to the piece that starts first, as in the tokenizers library.
+The scores are log-probabilities estimated from the documents themselves.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 
 import ahocorasick
@@ -17,26 +19,26 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.piece_scores import UNKNOWN_PENALTY, WORD_START, fit_scores, word_starts
 from tablewright.llm.pieces import PieceCodes
 from tablewright.llm.words import blocks
 from tablewright.llm.workers import kept
 from tablewright.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
-WORD_START = "▁"
-
-# What an unknown character scores below the worst piece.
-UNKNOWN_PENALTY = 10.0
 
 BLOCK_BYTES = 2 << 20
 
 
-def read_vocabulary(path: str) -> tuple[dict[str, float], bool]:
-    """Pieces with their scores from a sentencepiece model, and whether bytes stand for unknown characters."""
+def read_vocabulary(path: str) -> tuple[list[str], bool]:
+    """Pieces of a sentencepiece model, and whether bytes stand for unknown characters.
+
+    The model's own scores are left out: in a BPE model they are merge ranks.
+    """
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     ids = range(model.get_piece_size())
-    ordinary = {model.id_to_piece(i): model.get_score(i) for i in ids
-                if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
+    ordinary = [model.id_to_piece(i) for i in ids
+                if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
     return ordinary, any(model.is_byte(i) for i in ids)
 
 
@@ -93,35 +95,37 @@ class UnigramCounter:
         return pieces[size]
 
 
-def word_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words begin with a text and at each space or word-start mark."""
-    begins = data == 0x20
-    mark = np.frombuffer(WORD_START.encode(), np.uint8)
-    begins[:-2] |= (data[:-2] == mark[0]) & (data[1:-1] == mark[1]) & (data[2:] == mark[2])
-    begins[offsets[:-1][np.diff(offsets) > 0]] = True
-    starts = np.flatnonzero(begins)
-    return starts, np.append(starts[1:], len(data)), np.searchsorted(starts, offsets)
+def cache_for(scores: dict[str, float], byte_fallback: bool) -> PieceCodes:
+    """Token counts of words, worked out once per distinct word."""
+    counter = UnigramCounter(scores, byte_fallback)
+
+    def counts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        texts = (w.decode() for w in words)
+        found = [counter.count(WORD_START + (t[1:] if t[0] in (" ", WORD_START) else t)) for t in texts]
+        return np.array(found, np.int32), np.ones(len(found), np.int64)
+
+    return PieceCodes(counts)
 
 
 def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
     """``doc_id`` and ``n_tokens`` of every row.
 
     Each space begins a new word, and so does the text.  NULL and empty texts
-    have no tokens.  ``model_file`` is read on the driver; what is sent to the
-    tasks has the size of the vocabulary.
+    have no tokens.  ``model_file`` is read on the driver and names the pieces;
+    their scores are fitted to ``docs``.  What is sent to the tasks has the
+    size of the vocabulary.
     """
-    sent = docs.sparkSession.sparkContext.broadcast((model_file, *read_vocabulary(model_file)))
+    pieces, byte_fallback = read_vocabulary(model_file)
+    sent = docs.sparkSession.sparkContext.broadcast((uuid.uuid4().hex, fit_scores(docs, pieces), byte_fallback))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, scores, byte_fallback = sent.value
-        counter = kept(("unigrams", name), lambda: UnigramCounter(scores, byte_fallback))
-
-        def counts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-            texts = (w.decode() for w in words)
-            found = [counter.count(WORD_START + (t[1:] if t[0] in (" ", WORD_START) else t)) for t in texts]
-            return np.array(found, np.int32), np.ones(len(found), np.int64)
-
-        cached = kept(("unigram counts", name), lambda: PieceCodes(counts))
+        # A worker holds the counter of one fit at a time.
+        held = kept("unigrams", dict)
+        if name not in held:
+            held.clear()
+            held[name] = cache_for(scores, byte_fallback)
+        cached = held[name]
         for batch in batches:
             for row, end, data, offsets in blocks(batch.column("text"), BLOCK_BYTES):
                 starts, ends, bounds = word_starts(data, offsets)

@@ -8,12 +8,13 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import tokenizers
 import xxhash
 
-from tablewright.llm import byte_pairs, lines, packing, phrases, simhash, substrings, unigrams
+from tablewright.llm import byte_pairs, lines, packing, phrases, piece_scores, simhash, substrings, unigrams
 
 SCHEMA = "doc_id bigint, text string, n_dropped string, ids string, hash string"
 CLASHES = ("a", "b", "c")
@@ -182,3 +183,37 @@ def test_token_counts_of_rows(docs, texts):
     got = {r.doc_id: r.n_tokens for r in unigrams.count_tokens(docs, path).collect()}
     assert len(got) == len(texts) and all((got[i] == 0) == (not t) for i, t in texts)
     assert got[1] == got[61]
+
+
+def test_expected_pieces_equal_brute_force():
+    chance = {"a": 0.2, "b": 0.1, "ab": 0.3, "ba": 0.1, "aba": 0.2, "bb": 0.1}
+    times = {"a": 3, "abab": 5, "bbaba": 2, "abbabaab": 7}
+
+    def cuts(text):
+        return [[p, *rest] for p in chance if text.startswith(p) for rest in cuts(text[len(p):])] if text else [[]]
+
+    want = Counter()
+    for text, n in times.items():
+        weights = [np.prod([chance[p] for p in cut]) for cut in cuts(text)]
+        for cut, weight in zip(cuts(text), weights):
+            want.update({p: n * k * weight / sum(weights) for p, k in Counter(cut).items()})
+    ways = piece_scores.Segmentations(*piece_scores.prefix_tree(list(chance)))
+    got = ways.expected(pa.array(list(times)), np.array(list(times.values())), np.log(list(chance.values())))
+    assert got * piece_scores.UNIT == pytest.approx([want[p] for p in chance], abs=0.01)
+
+
+def test_token_counts_of_whole_texts_equal_the_library(spark):
+    rng, common = random.Random(3), "information government people because through company years system other world".split()
+    texts = [" ".join(rng.choices(common, k=40)) for _ in range(50)]
+    texts += ["", " two  spaces", "line\nbreak, (marks)", "日本 é▁x 🙂🙂", "people", "▁people "]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], unigrams.MODEL_FILE)
+    got = {r.doc_id: r.n_tokens for r in unigrams.count_tokens(docs, path).collect()}
+    assert all(got[i] == 40 for i in range(50))
+
+    scores = piece_scores.fit_scores(docs, unigrams.read_vocabulary(path)[0])
+    least = min(scores.values())
+    vocabulary = [("<unk>", least), *((f"<0x{i:02X}>", least) for i in range(256)), *scores.items()]
+    whole = tokenizers.Tokenizer(tokenizers.models.Unigram(vocabulary, 0, True))
+    whole.pre_tokenizer = tokenizers.pre_tokenizers.Metaspace()
+    assert got == {i: len(whole.encode(t).ids) for i, t in enumerate(texts)}
