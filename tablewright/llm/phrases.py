@@ -193,8 +193,10 @@ def search(index: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS,
                 order = np.lexsort((low, exact, item, slot))
                 slot, item, low, high, exact = (x[order] for x in (slot, item, low, high, exact))
                 new = np.ones(len(order), bool)
-                new[1:] = ((slot[1:] != slot[:-1]) | (item[1:] != item[:-1]) | (exact[1:] != exact[:-1])
-                           | (low[1:] > np.maximum.accumulate(high + slot * (1 << 32))[:-1] - slot[1:] * (1 << 32)))
+                new[1:] = (slot[1:] != slot[:-1]) | (item[1:] != item[:-1]) | (exact[1:] != exact[:-1])
+                # The furthest end so far starts anew with each document, item and kind of match.
+                base = np.cumsum(new) << 32
+                new[1:] |= (low + base)[1:] > np.maximum.accumulate(high + base)[:-1]
                 cut = np.flatnonzero(new)
                 end = np.maximum.reduceat(high, cut)
                 yield pa.RecordBatch.from_arrays([

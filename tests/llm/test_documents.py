@@ -101,6 +101,26 @@ def test_benchmark_phrases(spark, docs, texts):
     assert len(got) == len(texts) and not any({"r", "s", "t"} & set(r.item_ids) for r in got.values())
 
 
+def test_words_hit_by_several_items_equal_brute_force(spark):
+    rng, size = random.Random(6), phrases.WINDOW_WORDS
+    items = [[f"i{k}w{j}" for j in range(25)] for k in range(4)]
+    items[3][:12] = items[0][:12]
+    texts = []
+    for _ in range(30):
+        words = []
+        for _ in range(rng.randrange(8)):
+            item, first = rng.choice(items), rng.randrange(12)
+            words += [f"clean{rng.random()}".replace(".", "") for _ in range(rng.randrange(40))]
+            words += item[first:first + rng.randrange(8, 14)]
+        texts.append(words)
+    windows = {tuple(item[k:k + size]) for item in items for k in range(len(item) - size + 1)}
+    want = {i: len({k + j for k in range(len(w)) if tuple(w[k:k + size]) in windows for j in range(size)})
+            for i, w in enumerate(texts)}
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id bigint, text string")
+    queries = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id int, text string")
+    assert {r.doc_id: r.n_hit for r in phrases.contamination(docs.coalesce(1), queries.coalesce(1)).collect()} == want
+
+
 def test_loose_phrases(spark):
     docs = spark.createDataFrame([(1, "the red fox jumps over it"), (2, "the red old fox jumps over it"), (3, "fox red")],
                                  "doc_id bigint, text string")
