@@ -14,17 +14,34 @@ from tablewright.llm.storage import materialise
 from tablewright.sources.tables import read_table
 
 
+# Numbers the rows between the stages, since a doc_id may repeat or be NULL.
+ROW_KEY = "row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, stored so that it stays the same."""
+    if ROW_KEY in docs.columns:
+        return docs
+    return materialise(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed-documents")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The texts with their row numbers as ``doc_id``."""
+    return docs.select(F.col(ROW_KEY).alias("doc_id"), "text")
+
+
 def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id, NULL included, is among ``kept``."""
-    ids = kept.select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(ids.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi")
+    """The rows of ``docs`` whose number is a ``doc_id`` of ``kept``."""
+    rows = kept.select(F.col("doc_id").alias("kept_row"))
+    return docs.join(rows.hint("shuffle_hash"), docs[ROW_KEY] == rows["kept_row"], "left_semi")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity classifier rejects."""
+    docs = _keyed(docs)
     labels = read_table(spark, sf_dir, "labels").where(fold("doc_id", 3) != 1)
     model = toxicity.train(*labelled_sample(docs, labels, "toxic", toxicity.ROWS_PER_CLASS, toxicity.MAX_SAMPLE_BYTES))
-    scores = materialise(toxicity.score_toxicity(docs, model), "toxicity")
+    scores = materialise(toxicity.score_toxicity(_by_row(docs), model), "toxicity")
     return _keep(docs, scores.where(F.col("score") < toxicity.THRESHOLD))
 
 
@@ -34,20 +51,26 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of near-duplicate documents."""
-    groups = simhash.near_duplicates(docs, simhash.SHINGLE_WORDS, simhash.MAX_BITS)
-    return _keep(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """Keep one document of each group of near-duplicates, that with the smallest doc_id."""
+    docs = _keyed(docs)
+    groups = simhash.near_duplicates(_by_row(docs), simhash.SHINGLE_WORDS, simhash.MAX_BITS).select(
+        F.col("doc_id").alias("grouped_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY))
+    kept = (docs.select("doc_id", ROW_KEY).join(groups, F.col(ROW_KEY) == F.col("grouped_row"))
+            .groupBy("component_id").agg(first.alias("first")))
+    return _keep(docs, kept.select(F.col("first")[ROW_KEY].alias("doc_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark."""
-    found = phrases.contamination(docs, read_table(spark, sf_dir, "benchmark"))
+    docs = _keyed(docs)
+    found = phrases.contamination(_by_row(docs), read_table(spark, sf_dir, "benchmark"))
     return _keep(docs, found.where("n_hit = 0"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace the texts by their token ids."""
-    return byte_pairs.encode(docs, byte_pairs.rank_path())
+    return byte_pairs.encode(docs.drop(ROW_KEY), byte_pairs.rank_path())
 
 
 STAGES = [

@@ -91,3 +91,17 @@ def test_pipeline_keeps_clean_documents(spark):
     left = corpus_pipeline.run(spark, folder)
     assert 0.6 * docs.count() < left.count() < docs.count()
     assert set(left.columns) == (set(docs.columns) - {"text"}) | {"ids"}
+
+
+def test_pipeline_stages_tell_rows_with_repeated_or_no_ids_apart(spark):
+    import corpus_pipeline
+
+    folder, rng = data_dir("sf0.001"), random.Random(8)
+    leaked = max((r.text or "" for r in spark.read.parquet(f"{folder}/benchmark.parquet").collect()), key=len)
+    one, two, three = (" ".join(rng.choices(WORDS, k=80)) for _ in range(3))
+    rows = [(7, one), (7, one), (9, one), (None, one), (None, two), (None, leaked), (3, three), (3, leaked + " " + two)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, folder)
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect() if r.text == one) == [(7, one)]
+    left = corpus_pipeline.drop_contaminated(spark, left, folder)
+    assert {(r.doc_id, r.text) for r in left.collect()} == {(7, one), (None, two), (3, three)}
