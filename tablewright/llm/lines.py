@@ -1,8 +1,8 @@
 """Removing lines that many documents repeat, with DataFrame functions only.
 
-Only hashes of the lines travel: they are range-partitioned and sorted by
-document and position, so each document's occurrences of a line stream past
-together.  What comes back is a compressed bitmap per document, not text.
+Only hashes of the lines travel: they are range-partitioned by line and
+document and grouped, and a join with the repeated lines tells which to drop.
+What comes back is a compressed bitmap per document, not text.
 """
 
 from __future__ import annotations
@@ -47,7 +47,6 @@ def dropped_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = M
 
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     held = (hashes.repartitionByRange(partitions, "h1", "h2", "doc_id")
-            .sortWithinPartitions("h1", "h2", "doc_id", "position")
             .groupBy("h1", "h2", "doc_id").agg(F.collect_set("position").alias("positions")))
     held = materialise(held, "line-holders")
     repeated = (held.groupBy(F.col("h1").alias("r1"), F.col("h2").alias("r2"))
