@@ -1,7 +1,9 @@
-"""Intermediate tables that outlive the stage which computed them."""
+"""Intermediate tables that outlive the stage which computed them, and names for their columns."""
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 
 from tablewright.session import new_run_dir
@@ -31,3 +33,10 @@ def materialise(df: DataFrame, purpose: str, batch_rows: int | None = None) -> D
         for key, value in before.items():
             spark.conf.set(key, value)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or the first of ``name_1``, ``name_2``, ... that no column of ``df`` has in any case."""
+    taken = {c.lower() for c in df.columns}
+    names = itertools.chain([name], (f"{name}_{i}" for i in itertools.count(1)))
+    return next(n for n in names if n.lower() not in taken)

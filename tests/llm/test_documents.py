@@ -19,6 +19,9 @@ from tablewright.llm import byte_pairs, lines, packing, phrases, piece_scores, s
 SCHEMA = "doc_id bigint, text string, n_dropped string, ids string, hash string"
 CLASHES = ("a", "b", "c")
 
+# The pattern that cuts texts into the pieces in which byte pairs merge.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 @pytest.fixture(scope="module")
 def texts():
@@ -47,7 +50,7 @@ def docs(spark, texts):
 @pytest.fixture(scope="module")
 def library():
     ranks = byte_pairs.read_ranks(byte_pairs.rank_path())
-    return tiktoken.Encoding("test", pat_str=packing.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def test_empty_tables(spark, docs):
@@ -80,6 +83,30 @@ def test_repeated_lines(docs, texts):
         assert got[i].hash == "c"
 
 
+def test_lines_of_repeated_ids_and_hot_lines(spark):
+    shared = "this line stands in very many of the documents"
+    rows = [(i, f"own text {i}\n{shared}\nlast") for i in range(400)]
+    # The second row of document 3 has a line of its own where the first has the shared one.
+    rows += [(3, "own text\na line that no other document holds, long enough"), (None, shared), (None, "x")]
+    table = spark.createDataFrame([(*r, "a", "b", "c") for r in rows],
+                                  "doc_id bigint, text string, N_Lines string, line_bits string, part string")
+    held = lines._sorted_lines(table, 40)
+    assert held.where("docs > 1").select("part").distinct().count() > 2
+    got = lines.drop_repeated_lines(table, counts=False)
+    assert got.columns == table.columns
+    want = sorted((i or -1, t if i in (None, 399) else t.replace(f"\n{shared}", "")) for i, t in rows)
+    assert sorted((r.doc_id or -1, r.text) for r in got.collect()) == want
+    assert {(r.N_Lines, r.line_bits, r.part) for r in got.collect()} == {("a", "b", "c")}
+    counted = lines.drop_repeated_lines(table)
+    assert counted.columns == ["doc_id", "text", "line_bits", "part", "n_lines", "n_dropped"]
+    assert counted.agg({"n_dropped": "sum"}).first()[0] == 399
+
+
+def test_line_removal_runs_without_python_workers(docs):
+    plan = lines.drop_repeated_lines(docs)._jdf.queryExecution().toString()
+    assert "Python" not in plan and "Arrow" not in plan and "Pandas" not in plan
+
+
 def test_repeated_word_sequences(docs, texts):
     window = 9
     split = {i: (t or "").encode().split() for i, t in texts}
@@ -182,6 +209,18 @@ def test_packed_sequences_hold_every_token(docs, texts, library):
     assert room < 0.05 * total
 
 
+def test_packing_of_long_white_space_and_empty_tables(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "a" + " " * 2_000_000 + "b"), (2, "a  b")], "doc_id bigint, text string")
+    rows = packing.pack_documents(docs, byte_pairs.rank_path(), 64).collect()
+    longest = max(s.first_token for m in rows for segments in m.segments for s in segments if s.doc_id == 1)
+    assert longest > 1000
+    assert packing.pack_documents(docs.limit(0), byte_pairs.rank_path()).count() == 0
+    # A made-up vocabulary with an id of 17 bits.
+    (tmp_path / "ranks").write_bytes(b"YQ== 0\nYg== 70000\n")
+    with pytest.raises(ValueError, match="16 bits"):
+        packing.pack_documents(docs, str(tmp_path / "ranks"))
+
+
 def test_best_fit_takes_the_tightest_sequence():
     placed, sequences = packing.best_fit(np.array([7, 6, 3, 4, 10]), 10)
     assert sequences == 3 and placed[0] == placed[2] and placed[1] == placed[3]

@@ -105,3 +105,17 @@ def test_pipeline_stages_tell_rows_with_repeated_or_no_ids_apart(spark):
     assert sorted((r.doc_id or 0, r.text) for r in left.collect() if r.text == one) == [(7, one)]
     left = corpus_pipeline.drop_contaminated(spark, left, folder)
     assert {(r.doc_id, r.text) for r in left.collect()} == {(7, one), (None, two), (3, three)}
+
+
+def test_pipeline_keeps_columns_of_any_name(spark, tmp_path):
+    import corpus_pipeline
+
+    source = data_dir("sf0.001")
+    spark.read.parquet(f"{source}/documents.parquet").selectExpr(
+        "*", "'a' AS row_key", "1 AS N_Lines", "'b' AS line_bits").write.parquet(f"{tmp_path}/documents.parquet")
+    for name in ("labels", "benchmark"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    own = corpus_pipeline.run(spark, str(tmp_path))
+    assert {(r.row_key, r.N_Lines, r.line_bits) for r in own.collect()} == {("a", 1, "b")}
+    plain = corpus_pipeline.run(spark, source)
+    assert sorted(r.doc_id for r in own.collect()) == sorted(r.doc_id for r in plain.collect())
