@@ -8,7 +8,7 @@ place there.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.byte_pairs import parse_ranks, rank_path
+from tablewright.llm.pieces import PieceCodes, character_classes, split_pieces
+from tablewright.llm.words import blocks
 from tablewright.llm.workers import kept
 from tablewright.sources.tables import read_table
 
@@ -30,7 +32,7 @@ PADDING = 50_256
 PORTION_TOKENS = 4 << 20
 MATRIX_ROWS = 256
 
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+BLOCK_BYTES = 2 << 20
 
 SCHEMA = ("matrix bigint, n_sequences int, ids binary, positions binary, "
           "segment_ends array<array<int>>, segments array<array<struct<doc_id: bigint, first_token: bigint>>>")
@@ -119,6 +121,21 @@ def pack(doc_ids: list, tokens: list[np.ndarray], length: int, padding: int) ->
         yield rows, ids.tobytes(), positions.tobytes(), ends, segments
 
 
+def piece_encoder(rank_lines: bytes) -> Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]:
+    """A function that encodes pre-tokens and tells how many ids each has.
+
+    Texts are split before, on whole arrays.  The library's own split fails on
+    very long white space; here it takes each piece as it is.
+    """
+    encoding = tiktoken.Encoding("ranks", pat_str="(?s).+", mergeable_ranks=parse_ranks(rank_lines), special_tokens={})
+
+    def encode(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [encoding.encode_ordinary(piece.decode()) for piece in pieces]
+        return np.array([i for own in ids for i in own], np.int32), np.fromiter(map(len, ids), np.int64, len(ids))
+
+    return encode
+
+
 def pack_documents(docs: DataFrame, rank_file: str, length: int = SEQUENCE_TOKENS, padding: int = PADDING) -> DataFrame:
     """Tokenize ``text`` and pack the ids into sequences of ``length`` tokens.
 
@@ -132,11 +149,14 @@ def pack_documents(docs: DataFrame, rank_file: str, length: int = SEQUENCE_TOKEN
     if not 0 < length <= 1 << 16 or not 0 <= padding < 1 << 16:
         raise ValueError("length and padding must fit 16 bits")
     with open(rank_file, "rb") as lines:
-        content = docs.sparkSession.sparkContext.broadcast(lines.read())
+        ranks = lines.read()
+    if max(parse_ranks(ranks).values(), default=0) >= 1 << 16:
+        raise ValueError("the ids of this vocabulary don't fit 16 bits")
+    content = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = kept(("library encoding", content.value), lambda: tiktoken.Encoding(
-            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=parse_ranks(content.value), special_tokens={}))
+        codes = kept(("packed pieces", content.value), lambda: PieceCodes(piece_encoder(content.value), 1 << 20))
+        classes = kept("character classes", character_classes)
         number = TaskContext.get().partitionId() << 32
 
         def matrices(ids: list, tokens: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -150,10 +170,12 @@ def pack_documents(docs: DataFrame, rank_file: str, length: int = SEQUENCE_TOKEN
 
         ids, tokens, waiting = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                found = encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()).astype("<u2")
-                ids.append(doc_id)
-                tokens.append(found)
+            for row, end, data, offsets in blocks(batch.column("text"), BLOCK_BYTES):
+                starts, ends, bounds = split_pieces(data, offsets, classes)
+                found, count = codes.look_up(data, starts, ends)
+                cuts = np.concatenate([[0], np.cumsum(count)])[bounds]
+                ids += batch.column("doc_id").slice(row, end - row).to_pylist()
+                tokens += np.split(found.astype("<u2"), cuts[1:-1])
                 waiting += len(found)
                 if waiting >= PORTION_TOKENS:
                     yield from matrices(ids, tokens)
