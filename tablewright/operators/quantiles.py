@@ -5,8 +5,9 @@ sorted column.  Instead of sorting a column or counting every distinct
 value in one task, each needed rank is located by narrowing a band of
 values around it:
 
-1. a fixed-size quantile sketch (``percentile_approx``) over the current
-   band proposes two of its values, a little below and above the rank;
+1. a fixed-size quantile sketch (KLL) over the current band proposes two of
+   its values, a little below and above the rank; ranks in one band, at first
+   all those of a column, share the sketch;
 2. exact counts around both settle the rank if it falls on either of them;
    otherwise the band shrinks to the open interval on the rank's side, which
    loses at least one value each time, so the search always ends;
@@ -23,7 +24,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -43,7 +44,6 @@ class _Target:
             cond = cond & (v < F.lit(self.hi))
         return cond
 
-
     def narrow(self, a, b, below_a, to_a, below_b, to_b):
         """Use the exact counts of band values below and up to ``a`` and ``b``."""
         local = self.rank - self.below
@@ -59,8 +59,35 @@ class _Target:
             self.lo, self.below, self.size = b, self.below + to_b, self.size - to_b
 
 
+def _by_band(targets: Sequence[_Target]) -> list[list[_Target]]:
+    """The targets, grouped by column and band."""
+    bands: dict[tuple, list[_Target]] = {}
+    for t in targets:
+        bands.setdefault((t.column, t.lo, t.hi), []).append(t)
+    return list(bands.values())
+
+
+def _near_ranks(df: DataFrame, cols: dict[str, Column], targets: Sequence[_Target], sketch_size: int) -> list[tuple]:
+    """Two values around each target's rank, from one sketch per band."""
+    margin = 2.3 / sketch_size ** 0.9
+    sketches, found, order = [], [], []
+    for i, members in enumerate(_by_band(targets)):
+        v = cols[members[0].column]
+        numbers = F.when(members[0].in_band(v) & ~F.isnan(v), v)
+        sketches += [F.kll_sketch_agg_double(numbers, F.lit(sketch_size)).alias(f"s{i}"), F.count(numbers).alias(f"n{i}")]
+        shares = [(t.rank - t.below) / max(t.size - 1, 1) for t in members]
+        points = [min(max(q + side, 0.0), 1.0) for q in shares for side in (-margin, margin)]
+        # A band of NaN values alone has no quantiles; NaN is then the answer.
+        found.append(F.when(F.col(f"n{i}") > 0, F.kll_sketch_get_quantile_double(f"s{i}", F.array(*map(F.lit, points))))
+                     .otherwise(F.array_repeat(F.lit(math.nan), len(points))).alias(f"q{i}"))
+        order += members
+    values = [v for q in df.agg(*sketches).select(*found).first() for v in q]
+    near = {id(t): (values[2 * i], values[2 * i + 1]) for i, t in enumerate(order)}
+    return [near[id(t)] for t in targets]
+
+
 def order_statistics(df: DataFrame, ranks: dict[str, Sequence[int]], counts: dict[str, int],
-                     accuracy: int = 10000, band_limit: int = 1_000_000) -> dict[tuple[str, int], float]:
+                     sketch_size: int = 8192, band_limit: int = 1_000_000) -> dict[tuple[str, int], float]:
     """Values at 0-based ``ranks`` of each column's sorted non-NULL values.
 
     ``counts`` gives each column's number of non-NULL values.  Returns a map
@@ -68,37 +95,25 @@ def order_statistics(df: DataFrame, ranks: dict[str, Sequence[int]], counts: dic
     """
     cols = {c: F.col(f"`{c}`").cast("double") for c in ranks}
     targets = [_Target(c, r, counts[c]) for c, rs in ranks.items() for r in sorted(set(rs))]
-    eps = 1.0 / accuracy
     open_targets = targets
     while open_targets:
-        exprs = []
-        for i, t in enumerate(open_targets):
-            v = cols[t.column]
-            q = (t.rank - t.below) / max(t.size - 1, 1)
-            lo_q, hi_q = max(q - 2 * eps, 0.0), min(q + 2 * eps, 1.0)
-            exprs.append(F.percentile_approx(F.when(t.in_band(v), v),
-                                             F.array(F.lit(lo_q), F.lit(hi_q)), accuracy).alias(f"b{i}"))
-        bounds = df.agg(*exprs).first()
+        bounds = _near_ranks(df, cols, open_targets, sketch_size)
         checks = []
         for i, t in enumerate(open_targets):
-            a, b = bounds[f"b{i}"]
             v = cols[t.column]
             band = t.in_band(v)
-            for name, at in (("a", a), ("b", b)):
+            for name, at in zip("ab", bounds[i]):
                 checks += [F.count_if(band & (v < F.lit(at))).alias(f"lt_{name}{i}"),
                            F.count_if(band & (v <= F.lit(at))).alias(f"le_{name}{i}")]
         counted = df.agg(*checks).first()
         for i, t in enumerate(open_targets):
-            t.narrow(*bounds[f"b{i}"], *(counted[f"{c}{i}"] for c in ("lt_a", "le_a", "lt_b", "le_b")))
+            t.narrow(*bounds[i], *(counted[f"{c}{i}"] for c in ("lt_a", "le_a", "lt_b", "le_b")))
         open_targets = [t for t in open_targets if t.value is None and t.size > band_limit]
     pending = [t for t in targets if t.value is None]
     if pending:
-        bands: dict[tuple, list[_Target]] = {}
-        for t in pending:
-            bands.setdefault((t.column, t.lo, t.hi), []).append(t)
         parts, wanted = [], []
-        for band_id, ((column, _, _), members) in enumerate(bands.items()):
-            v = cols[column]
+        for band_id, members in enumerate(_by_band(pending)):
+            v = cols[members[0].column]
             parts.append(df.where(members[0].in_band(v)).select(
                 F.lit(band_id).alias("_band"), v.alias("_v")))
             wanted += [(band_id, t.rank - t.below + 1, i) for i, t in enumerate(pending)

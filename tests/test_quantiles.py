@@ -18,7 +18,7 @@ def test_skewed_column_with_small_bands(spark):
               for c in ("x", "y")}
     counts = {c: len(v) for c, v in values.items()}
     probs = (0.0, 0.25, 0.5, 0.75, 0.9, 1.0)
-    got = exact_quantiles(df, ["x", "y"], probs, counts, accuracy=100, band_limit=200)
+    got = exact_quantiles(df, ["x", "y"], probs, counts, sketch_size=100, band_limit=200)
     for c, v in values.items():
         for q in probs:
             assert got[(c, q)] == np.quantile(v, q, method="linear"), (c, q)
@@ -36,3 +36,10 @@ def test_few_distinct_values_with_small_bands(spark):
         df = spark.createDataFrame([(v,) for v in values], "v double")
         row = describe_numeric(df, ["v"], band_limit=10).first()
         assert [row.p25, row.p50, row.p75] == np.quantile(values, [0.25, 0.5, 0.75]).tolist()
+
+
+def test_nan_is_the_largest_value(spark):
+    df = spark.createDataFrame([(v,) for v in [1.0, 2.0, 3.0] + [float("nan")] * 5], "v double")
+    row = describe_numeric(df, ["v"], band_limit=1).first()
+    assert row.p25 == 2.75 or np.isnan(row.p25)
+    assert np.isnan(row.p50) and np.isnan(row.p75)
