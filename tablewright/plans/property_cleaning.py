@@ -295,8 +295,8 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     unfilled = df.agg(F.count_if(F.col("propertyaddress").isNull()).alias("v")) \
         .select(F.lit("unfilled_address").alias("check_name"), "v")
     conflicting = (df.where(F.col("propertyaddress").isNotNull())
-                   .select("parcelid", F.lower("propertyaddress").alias("_addr")).distinct()
-                   .groupBy("parcelid").count().where(F.col("count") > 1)
+                   .select(F.lower("parcelid").alias("_parcel"), F.lower("propertyaddress").alias("_addr")).distinct()
+                   .groupBy("_parcel").count().where(F.col("count") > 1)
                    .agg(F.count(F.lit(1)).alias("v"))
                    .select(F.lit("conflicting_address_parcels").alias("check_name"), "v"))
     unrecoded = df.agg(F.count_if(~F.coalesce(F.col("soldasvacant").isin("Yes", "No"),
@@ -360,19 +360,20 @@ def approx_median_saleprice_by_year(raw: DataFrame, accuracy: int = 10000) -> Da
 def parcel_sale_history(raw: DataFrame) -> DataFrame:
     """Each cleaned sale with a parsed date, numbered within its parcel in date
     order (ties by uniqueid), with the previous sale's price and the change.
+    Parcel ids compare case-insensitively.
 
     Sales are numbered in cells of one sale date and 65,536 record ids, so a
     parcel with a very large share of the sales is still spread over many
     tasks; the previous sale is found by an equi-join on (parcel, sale number).
     """
     sales = clean_property_sales(raw).where(F.col("newsaledate").isNotNull()).select(
-        "uniqueid", "parcelid", "newsaledate", "saleprice")
-    numbered = rank_in_groups(sales, "parcelid", name="sale_no",
+        "uniqueid", "parcelid", F.lower("parcelid").alias("_parcel"), "newsaledate", "saleprice")
+    numbered = rank_in_groups(sales, "_parcel", name="sale_no",
                               order_by=["newsaledate", "uniqueid"],
                               cells=[F.unix_date("newsaledate"), F.floor(F.col("uniqueid") / F.lit(1 << 16))])
-    previous = numbered.select("parcelid", (F.col("sale_no") + 1).alias("sale_no"),
+    previous = numbered.select("_parcel", (F.col("sale_no") + 1).alias("sale_no"),
                                F.col("saleprice").alias("previous_saleprice"))
-    return (numbered.join(previous, ["parcelid", "sale_no"], "left")
+    return (numbered.join(previous, ["_parcel", "sale_no"], "left")
             .select("uniqueid", "parcelid", "newsaledate", "saleprice", "sale_no",
                     "previous_saleprice",
                     (F.col("saleprice") - F.col("previous_saleprice")).alias("price_change")))
@@ -522,8 +523,8 @@ SELECT 'unfilled_address' AS check_name,
        CAST(count(*) FILTER (WHERE propertyaddress IS NULL) AS BIGINT) AS violations FROM recoded
 UNION ALL
 SELECT 'conflicting_address_parcels', CAST(count(*) AS BIGINT) FROM (
-  SELECT parcelid FROM recoded WHERE propertyaddress IS NOT NULL
-  GROUP BY parcelid HAVING count(DISTINCT lower(propertyaddress)) >= 2)
+  SELECT lower(parcelid) FROM recoded WHERE propertyaddress IS NOT NULL
+  GROUP BY lower(parcelid) HAVING count(DISTINCT lower(propertyaddress)) >= 2)
 UNION ALL
 SELECT 'unrecoded_soldasvacant',
        CAST(count(*) FILTER (WHERE soldasvacant IS NULL OR soldasvacant NOT IN ('Yes', 'No')) AS BIGINT)
@@ -585,5 +586,5 @@ SELECT uniqueid, parcelid, newsaledate, saleprice,
        lag(saleprice) OVER w AS previous_saleprice,
        saleprice - lag(saleprice) OVER w AS price_change
 FROM clean WHERE newsaledate IS NOT NULL
-WINDOW w AS (PARTITION BY parcelid ORDER BY newsaledate, uniqueid)
+WINDOW w AS (PARTITION BY lower(parcelid) ORDER BY newsaledate, uniqueid)
 """

@@ -160,3 +160,15 @@ def test_constraint_violations_on_literal_rows(spark):
     kept = sorted(r.uniqueid if r.uniqueid is not None else -1
                   for r in keep_first_non_null_key(df, "legalreference", "uniqueid").collect())
     assert kept == [1, 1, 4, 6, 7]
+
+
+def test_parcel_ids_compare_alike_everywhere(spark):
+    raw = read_table(spark, data_dir("sf0.001"), "property_sales").limit(3)
+    rows = [(1, "ab", "1 A ST, X", "April 9, 2013", 10), (2, "AB", "2 B ST, X", "May 9, 2013", 30), (3, "c", "3 C ST, X", "May 9, 2013", 5)]
+    sales = spark.createDataFrame(rows, "uniqueid bigint, parcelid string, propertyaddress string, saledate string, saleprice int")
+    sales = raw.limit(0).unionByName(sales, allowMissingColumns=True)
+    audit = {r.check_name: r.violations for r in pc.cleaning_audit(sales).collect()}
+    listed = pc.conflicting_parcel_addresses(sales).collect()
+    assert audit["conflicting_address_parcels"] == len({r.parcelid.lower() for r in listed}) == 1
+    history = {r.uniqueid: (r.sale_no, r.previous_saleprice) for r in pc.parcel_sale_history(sales).collect()}
+    assert history == {1: (1, None), 2: (2, 10), 3: (1, None)}
