@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.plans import property_cleaning as pc
 from tablewright.plans import property_load as pl
 from tablewright.plans import sales_analysis as sa
-from tablewright.plans import sales_report
+from tablewright.plans import sale_store, sales_report
 from tablewright.plans import baskets, daily_sales, forecast, parcels, seating
 from tablewright.plans import feed as fd
 from tablewright.plans import workbook_load as wl
@@ -303,6 +303,19 @@ def merge_csv_batch_into_clean_sales(spark, data_dir, output_dir=None, clean_pat
         f"{out}/records", f"{out}/clean", f"{out}/rejected_lines", f"{out}/work")
 
 
+def merge_csv_batch_into_sale_store(spark, data_dir, store=None):
+    """Upsert the CSV batch into the bucketed store in the folder ``store`` and
+    return its clean sales.
+
+    Without a store, one is made from the held sale records first.
+    """
+    if store is None:
+        store = new_run_dir(spark, "sale-store")
+        sale_store.create_store(_sales(spark, data_dir), store)
+    sale_store.merge_into_store(spark, store, pl.load_property_sales(_csv_lines(spark, data_dir)))
+    return sale_store.stored_clean_sales(spark, store)
+
+
 # ------------------------------------------------ order-line workbooks
 
 def _files(spark, data_dir):
