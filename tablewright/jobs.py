@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.plans import property_cleaning as pc
 from tablewright.plans import property_load as pl
 from tablewright.plans import sales_analysis as sa
-from tablewright.plans import sale_store, sales_report
+from tablewright.plans import order_cleaning, sale_review, sale_store, sales_report, shop_month
 from tablewright.plans import baskets, daily_sales, forecast, parcels, seating
 from tablewright.plans import feed as fd
 from tablewright.plans import workbook_load as wl
@@ -25,7 +25,7 @@ from tablewright.sources.tables import (
     write_table,
 )
 from tablewright.streaming import feed as feed_stream
-from tablewright.streaming import landing
+from tablewright.streaming import closing, landing
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,6 +244,23 @@ def forecast_hourly_units(spark, data_dir):
     return forecast.forecast_hourly_units(_lines(spark, data_dir))
 
 
+def order_dates_describe(spark, data_dir):
+    return sa.order_dates_describe(_lines(spark, data_dir), _feed(spark, data_dir), read_table(spark, data_dir, "table_visits"))
+
+
+def clean_order_lines(spark, data_dir, output_dir=None):
+    """Clean the order-line table; the clean table and the list of lines that
+    still lack a value go under ``output_dir``."""
+    out = output_dir or new_run_dir(spark, "clean-order-lines")
+    return order_cleaning.run_clean_order_lines(
+        spark, table_path(data_dir, "pizza_order_lines"), table_path(data_dir, "pizza_menu"),
+        f"{out}/order_lines", f"{out}/incomplete_lines")
+
+
+def shop_report(spark, data_dir):
+    return shop_month.shop_report(_feed(spark, data_dir), read_table(spark, data_dir, "table_visits"))
+
+
 def seat_utilization_by_hour(spark, data_dir):
     return seating.seat_utilization_by_hour(read_table(spark, data_dir, "table_visits"))
 
@@ -256,6 +273,14 @@ def repeat_sale_price_index(spark, data_dir):
     return parcels.repeat_sale_price_index(pc.clean_property_sales(_sales(spark, data_dir)))
 
 
+def near_duplicate_sales(spark, data_dir):
+    return sale_review.near_duplicate_sales(_sales(spark, data_dir))
+
+
+def assessment_ratios(spark, data_dir):
+    return sale_review.assessment_ratios(pc.clean_property_sales(_sales(spark, data_dir)))
+
+
 # ------------------------------------------------- property CSV exports
 
 def _csv_lines(spark, data_dir):
@@ -424,6 +449,14 @@ def late_feed_lines(spark, data_dir, run_dir=None, max_delay_seconds=3600):
     return spark.read.parquet(f"{run}/late_lines")
 
 
+def stream_daily_closing(spark, data_dir, run_dir=None):
+    """Stream the feed, close the days that are over, and return their totals."""
+    ensure_utc(spark)
+    run = run_dir or new_run_dir(spark, "daily-closing")
+    closing.run_daily_closing(stream_table(spark, data_dir, "order_line_feed"), f"{run}/out", f"{run}/checkpoint")
+    return closing.closed_days(spark, f"{run}/out")
+
+
 # ------------------------------------------------------ landing streams
 
 def stream_load_order_workbooks(spark, data_dir, run_dir=None):

@@ -7,9 +7,10 @@ structs.  Nothing is collected to the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,6 +114,36 @@ DESCRIBE_SCHEMA = ("column_name string, count bigint, mean double, std double, m
                    "p25 double, p50 double, p75 double, max double")
 
 
+def describe_instants(df: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
+    """count, mean, min, exact interpolated quartiles and max of dates and timestamps.
+
+    A date stands for 00:00 UTC.  Mean and quartiles are rounded down to the
+    second.  Everything is computed on whole microseconds since 1970, so the
+    session's time zone plays no part.
+    """
+    def micros(column: str) -> Column:
+        is_date = isinstance(df.schema[column].dataType, T.DateType)
+        return F.unix_date(column).cast("bigint") * 86_400_000_000 if is_date else F.unix_micros(F.col(column).cast("timestamp"))
+
+    instants = df.select(*[micros(c).alias(c) for c in columns])
+    stats = instants.agg(*[F.struct(F.count(c).alias("n"), F.sum(F.col(c).cast("decimal(38,0)")).alias("total"),
+                                    F.min(c).alias("low"), F.max(c).alias("high")).alias(c) for c in columns]).first()
+    quartiles = exact_quantiles(instants, columns, (0.25, 0.5, 0.75), {c: stats[c].n for c in columns})
+
+    def second(value) -> int | None:
+        return None if value is None else math.floor(value) // 1_000_000 * 1_000_000
+
+    rows = []
+    for c in columns:
+        n, total, low, high = stats[c]
+        mean = int(total) // n if n else None
+        rows.append((table_name, c, n, second(mean), low, *(second(quartiles[c, q]) for q in (0.25, 0.5, 0.75)), high))
+    names = ["mean", "min", "p25", "p50", "p75", "max"]
+    table = df.sparkSession.createDataFrame(
+        rows, "table_name string, column_name string, count bigint, " + ", ".join(f"{c} bigint" for c in names))
+    return table.withColumns({c: F.timestamp_micros(c) for c in names})
+
+
 def approx_quartiles(df: DataFrame, columns: Sequence[str], accuracy: int = 10000) -> DataFrame:
     """Approximate 25th, 50th and 75th percentiles per column.
 

@@ -27,6 +27,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.session import new_run_dir
+from tablewright.sources.tables import write_table
+
 
 class _Target:
     def __init__(self, column: str, rank: int, size: int):
@@ -150,3 +153,44 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
             lo, hi = values[(c, math.floor(pos))], values[(c, math.ceil(pos))]
             out[(c, q)] = lo + (hi - lo) * (pos - math.floor(pos))
     return out
+
+
+def group_medians(df: DataFrame, keys: Sequence[str], value: str, sketch_size: int = 4096) -> DataFrame:
+    """The exact ``median`` of ``value`` per group: the middle value, or the mean of the middle two.
+
+    A sketch per group proposes a band around its middle and exact counts check
+    it.  The values of the band are then counted, so equal ones take one row,
+    and the middle is read off.  Bands widen until all hold their middle.  The
+    groups themselves must be few, as each has a sketch.  NULL keys, and values
+    that are NULL or NaN, are left out.
+    """
+    rows = df.where(" AND ".join(f"`{c}` IS NOT NULL" for c in [*keys, value])).select(
+        *keys, F.col(value).cast("double").alias("v")).where("NOT isnan(v)")
+    sketches = rows.groupBy(*keys).agg(F.count("v").alias("n"), F.min("v").alias("least"), F.max("v").alias("most"),
+                                       F.kll_sketch_agg_double("v", F.lit(sketch_size)).alias("sketch"))
+    sketches = write_table(sketches, new_run_dir(df.sparkSession, "group-sketches"))
+    low_rank, high_rank = F.floor((F.col("n") - 1) / 2), F.floor(F.col("n") / 2)
+    margin = 2.3 / sketch_size ** 0.9
+    while True:
+        whole = margin >= 0.5
+
+        def bound(share: float, end: str, whole: bool = whole) -> Column:
+            return F.col(end) if whole else F.kll_sketch_get_quantile_double("sketch", F.lit(share))
+
+        bands = sketches.select(*keys, "n", bound(0.5 - margin, "least").alias("a"), bound(0.5 + margin, "most").alias("b"))
+        counted = write_table(
+            rows.join(bands, list(keys)).groupBy(*keys, "n", "a", "b").agg(
+                F.count_if(F.col("v") < F.col("a")).alias("below"), F.count_if(F.col("v") <= F.col("b")).alias("up_to")),
+            new_run_dir(df.sparkSession, "group-bands"))
+        if not counted.where((F.col("below") > low_rank) | (F.col("up_to") <= high_rank)).head(1):
+            break
+        margin *= 4
+    inside = (rows.join(counted, list(keys)).where(F.col("v").between(F.col("a"), F.col("b")))
+              .groupBy(*keys, "n", "below", "v").agg(F.count(F.lit(1)).alias("times")))
+    ends = F.col("below") + F.sum("times").over(Window.partitionBy(*keys).orderBy("v"))
+    placed = inside.withColumn("end", ends).withColumn("start", F.col("end") - F.col("times"))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("start") <= rank) & (rank < F.col("end")), F.col("v")))
+
+    return placed.groupBy(*keys).agg(((at(low_rank) + at(high_rank)) / 2).alias("median"))

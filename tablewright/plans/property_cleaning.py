@@ -413,6 +413,14 @@ filled AS (
 _DUP_PARTITION_SQL = ("lower(parcelid), lower(propertyaddress), saleprice, lower(saledate), "
                       "lower(legalreference), acreage, yearbuilt, bedrooms, fullbath, halfbath")
 
+# The sales that stay, with the values by which duplicates were found.
+KEPT_SALES_SQL = f"""
+WITH {_BLANKED_SQL}, {_filled_sql('lower(parcelid)')}
+SELECT uniqueid, lower(parcelid) AS parcelid, lower(propertyaddress) AS propertyaddress, saleprice,
+       lower(saledate) AS saledate, lower(legalreference) AS legalreference, acreage, yearbuilt, bedrooms, fullbath, halfbath
+FROM filled QUALIFY row_number() OVER (PARTITION BY {_DUP_PARTITION_SQL} ORDER BY uniqueid) = 1
+"""
+
 BLANK_TO_NULL_PROPERTY_SALES_SQL = f"WITH {_BLANKED_SQL} SELECT * FROM blanked"
 
 PARSE_SALE_DATES_SQL = f"SELECT uniqueid, saledate, {_LONG_DATE_SQL} AS newsaledate FROM property_sales"

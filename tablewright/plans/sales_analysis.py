@@ -29,6 +29,7 @@ from tablewright.operators.aggregates import (
 )
 from tablewright.operators.profile import (
     approx_quartiles,
+    describe_instants,
     describe_numeric,
     duplicate_count,
     null_counts,
@@ -349,3 +350,25 @@ WITH c AS (SELECT pizza_id, pizza_name, count(*) AS n_lines FROM pizza_order_lin
            WHERE pizza_id IS NOT NULL AND pizza_name IS NOT NULL GROUP BY 1, 2)
 SELECT * FROM c WHERE pizza_id IN (SELECT pizza_id FROM c GROUP BY 1 HAVING count(*) > 1)
 """
+
+
+def order_dates_describe(lines: DataFrame, feed: DataFrame, visits: DataFrame) -> DataFrame:
+    """Summary statistics of every date and time column of the shop's tables."""
+    return (describe_instants(lines, "pizza_order_lines", ["order_date"])
+            .unionByName(describe_instants(feed, "order_line_feed", ["order_ts", "arrived_at"]))
+            .unionByName(describe_instants(visits, "table_visits", ["seated_at", "left_at"])))
+
+
+def _instants_sql(table: str, column: str) -> str:
+    quartiles = ", ".join(f"make_timestamp(CAST(floor(quantile_cont(t, {q}) / 1000000) AS BIGINT) * 1000000) AS p{int(100 * q)}"
+                          for q in (0.25, 0.5, 0.75))
+    return f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, count(t) AS count,
+       make_timestamp(CAST(sum(t) // count(t) // 1000000 AS BIGINT) * 1000000) AS mean, make_timestamp(min(t)) AS min,
+       {quartiles}, make_timestamp(max(t)) AS max
+FROM (SELECT epoch_us(CAST({column} AS TIMESTAMP)) AS t FROM {table})"""
+
+
+ORDER_DATES_DESCRIBE_SQL = " UNION ALL ".join(_instants_sql(*c) for c in [
+    ("pizza_order_lines", "order_date"), ("order_line_feed", "order_ts"), ("order_line_feed", "arrived_at"),
+    ("table_visits", "seated_at"), ("table_visits", "left_at")])
