@@ -25,7 +25,7 @@ from tablewright.sources.tables import (
     write_table,
 )
 from tablewright.streaming import feed as feed_stream
-from tablewright.streaming import closing, landing
+from tablewright.streaming import closing, landing, sketches
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -457,6 +457,22 @@ def stream_daily_closing(spark, data_dir, run_dir=None):
     return closing.closed_days(spark, f"{run}/out")
 
 
+def _sketches(spark, data_dir, run_dir):
+    """Stream the order lines into a store of sketches and return its path."""
+    ensure_utc(spark)
+    run = run_dir or new_run_dir(spark, "sales-sketches")
+    sketches.run_sketching(stream_table(spark, data_dir, "pizza_order_lines"), f"{run}/sketches", f"{run}/checkpoint")
+    return f"{run}/sketches"
+
+
+def sketched_orders_by_month(spark, data_dir, run_dir=None):
+    return sketches.orders_by_month(spark, _sketches(spark, data_dir, run_dir))
+
+
+def sketched_top_products(spark, data_dir, run_dir=None):
+    return sketches.top_products(spark, _sketches(spark, data_dir, run_dir))
+
+
 # ------------------------------------------------------ landing streams
 
 def stream_load_order_workbooks(spark, data_dir, run_dir=None):

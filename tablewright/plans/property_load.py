@@ -16,7 +16,7 @@ one aggregation by record id that Spark reduces map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,20 +115,20 @@ def malformed_numbers(lines: DataFrame) -> DataFrame:
     return malformed_of(parse_lines(lines))
 
 
+def _malformed_counts() -> list[Column]:
+    """Per number column: how many accepted lines hold text there that is not a valid number."""
+    counts = []
+    for i, field in enumerate(RAW_SCHEMA.fields):
+        if field.name in NUMBER_COLUMNS:
+            value = F.get("_fields", i)
+            bad = F.col("reason").isNull() & value.isNotNull() & ~_valid_number(value, field.dataType)
+            counts.append(F.count_if(bad).alias(field.name))
+    return counts
+
+
 def malformed_of(parsed: DataFrame) -> DataFrame:
-    accepted = parsed.where(F.col("reason").isNull())
-    aggs = []
-    for field in RAW_SCHEMA.fields:
-        if field.name not in NUMBER_COLUMNS:
-            continue
-        i = RAW_COLUMNS.index(field.name)
-        value = F.element_at("_fields", i + 1)
-        bad = value.isNotNull() & ~_valid_number(value, field.dataType)
-        aggs.append(F.count_if(bad).alias(field.name))
-    wide = accepted.agg(*aggs)
-    return wide.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("malformed"))
-        for c in NUMBER_COLUMNS])).alias("r")).select("r.*")
+    return parsed.agg(*_malformed_counts()).select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("malformed")) for c in NUMBER_COLUMNS])))
 
 
 def records_of(parsed: DataFrame) -> DataFrame:
@@ -142,10 +142,17 @@ def load_property_sales(lines: DataFrame) -> DataFrame:
     return records_of(parse_lines(lines))
 
 
-def write_parsed(spark: SparkSession, lines_path: str, work_dir: str) -> DataFrame:
-    """Parse the landed lines once into ``work_dir`` and read the copy back."""
+def write_parsed(spark: SparkSession, lines_path: str, work_dir: str,
+                 malformed: Observation | None = None) -> DataFrame:
+    """Parse the landed lines once into ``work_dir`` and read the copy back.
+
+    ``malformed`` counts the malformed numbers while the copy is written.
+    """
     parsed_path = f"{work_dir}/parsed_lines"
-    parse_lines(spark.read.parquet(lines_path)).write.mode("overwrite").parquet(parsed_path)
+    parsed = parse_lines(spark.read.parquet(lines_path))
+    if malformed:
+        parsed = parsed.observe(malformed, *_malformed_counts())
+    parsed.write.mode("overwrite").parquet(parsed_path)
     return spark.read.parquet(parsed_path)
 
 
@@ -156,13 +163,17 @@ def run_load_property_sales_csv(spark: SparkSession, lines_path: str, output_pat
     rejected lines and the malformed-number report.
 
     The lines are parsed once into ``work_dir`` (by default a fresh folder
-    under the checkpoint root) and every output is derived from that copy.
+    under the checkpoint root) and every output is derived from that copy,
+    except the report, which is counted while the copy is written.
     Each output replaces what was at its location, so a rerun after a stop
     writes the same rows again.
     """
-    parsed = write_parsed(spark, lines_path, work_dir or new_run_dir(spark, "load-property-csv"))
+    malformed = Observation()
+    parsed = write_parsed(spark, lines_path, work_dir or new_run_dir(spark, "load-property-csv"), malformed)
     rejects_of(parsed).write.mode("overwrite").parquet(rejects_path)
-    malformed_of(parsed).write.mode("overwrite").parquet(report_path)
+    counts = [(c, malformed.get[c]) for c in NUMBER_COLUMNS]
+    report = spark.createDataFrame(counts, "column_name string, malformed bigint")
+    report.coalesce(1).write.mode("overwrite").parquet(report_path)
     records_of(parsed).write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)
 
