@@ -54,13 +54,15 @@ def start_workbook_landing(files_stream: DataFrame, out_dir: str, checkpoint_dir
     spark = files_stream.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select("path", "length", "content")
+        # Both the decoder and the list of problems read the batch.
+        files = batch.select("path", "length", "content").persist()
         write_batch(decode_workbooks(files, ORDER_LINE_COLUMNS, partitions),
                     f"{out_dir}/decoded", batch_id)
         decoded = spark.read.parquet(f"{out_dir}/decoded/batch_id={batch_id}")
         write_batch(type_order_lines(decoded).select(*LOADED_COLUMNS),
                     f"{out_dir}/order_lines", batch_id)
         write_batch(decoded_problems(decoded, files), f"{out_dir}/unreadable_files", batch_id)
+        files.unpersist()
 
     writer = (files_stream.dropDuplicates(["path"]).writeStream.foreachBatch(sink)
               .option("checkpointLocation", checkpoint_dir))
