@@ -25,7 +25,7 @@ from tablewright.sources.tables import (
     write_table,
 )
 from tablewright.streaming import feed as feed_stream
-from tablewright.streaming import closing, landing, sketches
+from tablewright.streaming import closing, landing, sketches, visits
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -457,6 +457,15 @@ def stream_daily_closing(spark, data_dir, run_dir=None):
     return closing.closed_days(spark, f"{run}/out")
 
 
+def stream_visit_orders(spark, data_dir, run_dir=None):
+    """Stream the visits and the feed together and return each party with its order."""
+    ensure_utc(spark)
+    run = run_dir or new_run_dir(spark, "visit-orders")
+    visits.run_visit_orders(stream_table(spark, data_dir, "table_visits"), stream_table(spark, data_dir, "order_line_feed"),
+                            f"{run}/out", f"{run}/checkpoint")
+    return visits.visit_orders(spark, f"{run}/out")
+
+
 def _sketches(spark, data_dir, run_dir):
     """Stream the order lines into a store of sketches and return its path."""
     ensure_utc(spark)
