@@ -6,9 +6,10 @@ blocks are therefore the reference, every rolling window of that many words
 probes it, and only text around a hit is examined further: there, each full
 window is compared exactly with those around all other hits.
 
-Word sequences are compared by 64-bit hashes.  Probes are packed by hash range
-and sent once per task and value, so a passage in a third of all documents
-weighs no more than a rare one.
+Word sequences are compared by 62-bit hashes.  Probes are packed by hash range
+and sent once per portion of text and value, so a passage in a third of all
+documents weighs no more than a rare one.  A portion is cut into a bounded number
+of ranges; where the documents need more, merged portions are cut again.
 """
 
 from __future__ import annotations
@@ -30,6 +31,10 @@ WINDOW_WORDS = 35
 BLOCK_BYTES = 4 << 20
 BYTES_PER_GROUP = 8 << 20
 
+# Most hash ranges that one row of probes is cut into, and text whose probes are merged before they are cut again.
+FAN_OUT = 4096
+BYTES_PER_MERGE = 32 << 20
+
 # The two low bits of a packed probe.
 REFERENCE, REPEATED = np.uint64(2), np.uint64(1)
 _FLAGS = np.uint64(3)
@@ -48,9 +53,30 @@ def _aligned(start: np.ndarray, bounds: np.ndarray, block: int) -> np.ndarray:
     return (start - bounds[row_of(bounds)[start]]) % block == 0
 
 
-def _probes(docs: DataFrame, block: int, groups: int) -> DataFrame:
-    """Pack each task's distinct rolling windows by hash range."""
-    edges = (np.arange(1, groups, dtype=object) * (1 << 64) // groups).astype(np.uint64)
+_PROBES = pa.schema([("part", pa.int64()), ("probes", pa.binary())])
+
+
+def _cut(packed: np.ndarray, low: int, high: int, parts: int) -> pa.Table:
+    """Sorted probes by range, numbered ``low`` to ``high`` - 1 of ``parts`` equal ranges of all hashes."""
+    edges = (np.arange(low + 1, high, dtype=object) * (1 << 64) // parts).astype(np.uint64)
+    cuts = np.concatenate([[0], np.searchsorted(packed, edges), [len(packed)]])
+    filled = np.flatnonzero(np.diff(cuts))
+    return pa.table([low + filled, [packed[cuts[i]:cuts[i + 1]].tobytes() for i in filled]], schema=_PROBES)
+
+
+def _merged(packed: np.ndarray) -> np.ndarray:
+    """Probes in order and each once, with a mark on those that recur."""
+    packed = np.sort(packed)
+    first, many, flags = _grouped(packed)
+    return (packed[first] & ~_FLAGS) | flags | many.astype(np.uint64)
+
+
+def _unpacked(probes: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.frombuffer(p.as_buffer(), "<u8") for p in probes])
+
+
+def _probes(docs: DataFrame, block: int, parts: int) -> DataFrame:
+    """Pack the distinct rolling windows of each portion of text by hash range."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -59,16 +85,37 @@ def _probes(docs: DataFrame, block: int, groups: int) -> DataFrame:
                 hashes, start = _runs(hash_spans(data, starts, ends), bounds, block)
                 if not len(hashes):
                     continue
-                packed = np.sort(hashes | np.where(_aligned(start, bounds, block), REFERENCE, np.uint64(0)))
-                first, many, flags = _grouped(packed)
-                packed = (packed[first] & ~_FLAGS) | flags | many.astype(np.uint64)
-                cuts = [0, *np.searchsorted(packed, edges), len(packed)]
-                parts = [i for i in range(groups) if cuts[i] < cuts[i + 1]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(parts, pa.int32()), pa.array([packed[cuts[i]:cuts[i + 1]].tobytes() for i in parts])],
-                    ["part", "probes"])
+                packed = _merged(hashes | np.where(_aligned(start, bounds, block), REFERENCE, np.uint64(0)))
+                yield from _cut(packed, 0, parts, parts).to_batches()
+
+    return docs.select("text").mapInArrow(run, "part bigint, probes binary")
+
+
+def _finer(probes: DataFrame, parts: int, fan_out: int, merges: int) -> DataFrame:
+    """Cut each of ``parts`` ranges into ``fan_out``, after merging its probes in ``merges`` shares.
+
+    A merged row holds many portions of text, so its pieces stay large and
+    their number grows no faster than the text.
+    """
+
+    def cut(key: tuple, table: pa.Table) -> pa.Table:
+        low = key[0].as_py() * fan_out
+        return _cut(_merged(_unpacked(table["probes"])), low, low + fan_out, parts * fan_out)
+
+    shares = probes.withColumn("share", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(merges)))
+    return shares.groupBy("part", "share").applyInArrow(cut, "part bigint, probes binary")
+
 
-    return docs.select("text").mapInArrow(run, "part int, probes binary")
+def _by_hash_range(docs: DataFrame, block: int, size: int) -> DataFrame:
+    """Probes in ranges so narrow that each holds those of about ``BYTES_PER_GROUP`` of text."""
+    wanted = size // BYTES_PER_GROUP + 1
+    parts = min(wanted, FAN_OUT)
+    probes = _probes(docs, block, parts)
+    while parts < wanted:
+        fan_out = min(-(-wanted // parts), FAN_OUT)
+        probes = _finer(materialise(probes, "probes"), parts, fan_out, size // parts // BYTES_PER_MERGE + 1)
+        parts *= fan_out
+    return probes
 
 
 def _grouped(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,7 +130,7 @@ def _shared_blocks(probes: DataFrame) -> DataFrame:
     """Hashes of reference blocks that some other window equals."""
 
     def compare(table: pa.Table) -> pa.Table:
-        packed = np.sort(np.concatenate([np.frombuffer(p.as_buffer(), "<u8") for p in table["probes"]]))
+        packed = np.sort(_unpacked(table["probes"]))
         first, many, flags = _grouped(packed)
         shared = ((flags & REFERENCE) > 0) & (many | ((flags & REPEATED) > 0))
         return pa.table({"hash": (packed[first[shared]] & ~_FLAGS).view(np.int64)})
@@ -190,7 +237,7 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     docs = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
     size = docs.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
-    shared = materialise(_shared_blocks(_probes(docs, block, size // BYTES_PER_GROUP + 1)), "shared-blocks")
+    shared = materialise(_shared_blocks(_by_hash_range(docs, block, size)), "shared-blocks")
 
     def listed(rows: DataFrame) -> DataFrame:
         return rows.groupBy(F.col("row_key").alias("listed_key")).agg(F.collect_list("hash").alias("hashes"))

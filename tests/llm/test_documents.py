@@ -118,6 +118,21 @@ def test_repeated_word_sequences(docs, texts):
         assert (got[i].n_words, got[i].n_removed, got[i].text) == (len(words), len(gone), left)
 
 
+def test_finer_hash_ranges_give_the_same_repeats(docs, monkeypatch):
+    want = sorted((r.doc_id, r.n_removed, r.text) for r in substrings.remove_repeats(docs, 9).collect())
+    size, plain = 1 << 20, docs.where("text IS NOT NULL").coalesce(1)
+    rows = {}
+    monkeypatch.setattr(substrings, "FAN_OUT", 4)
+    for per_group in (1 << 18, 1 << 14):
+        monkeypatch.setattr(substrings, "BYTES_PER_GROUP", per_group)
+        monkeypatch.setattr(substrings, "BYTES_PER_MERGE", 1 << 16)
+        rows[per_group] = substrings._probes(plain, 5, min(size // per_group, substrings.FAN_OUT)).count()
+        assert substrings._by_hash_range(plain, 5, size).select("part").distinct().count() >= size // per_group
+    assert rows[1 << 18] == rows[1 << 14] <= 4 * 4
+    monkeypatch.setattr(substrings, "BYTES_PER_GROUP", 1 << 11)
+    assert sorted((r.doc_id, r.n_removed, r.text) for r in substrings.remove_repeats(docs, 9).collect()) == want
+
+
 def test_benchmark_phrases(spark, docs, texts):
     item = " ".join(texts[4][1].split()[3:25]).upper()
     items = spark.createDataFrame([("p", item), ("q", "ONE"), ("r", None), ("s", "..."), ("t", "never seen here")],
