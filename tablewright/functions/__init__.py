@@ -13,7 +13,9 @@ from tablewright.functions.dates import (
     weekday_name,
 )
 from tablewright.functions.text import (
+    ANY_SPELLING,
     blank_to_null,
+    compared_by,
     first_part,
     last_part,
     nth_field,
@@ -21,8 +23,10 @@ from tablewright.functions.text import (
 )
 
 __all__ = [
+    "ANY_SPELLING",
     "blank_to_null",
     "calendar_parts",
+    "compared_by",
     "first_part",
     "hour_of_clock_text",
     "last_part",

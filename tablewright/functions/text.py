@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# Texts that differ only in case, accents or trailing spaces are equal, as on many database servers.
+ANY_SPELLING = "UNICODE_CI_AI_RTRIM"
+
 
 def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -19,6 +22,11 @@ def blank_to_null(c: ColumnOrName) -> Column:
     return F.nullif(_col(c), F.lit(""))
 
 
+def compared_by(c: ColumnOrName, collation: str | None = ANY_SPELLING) -> Column:
+    """The text as a key for grouping and joining under ``collation``; None compares exactly."""
+    return F.collate(_col(c), collation) if collation else _col(c)
+
+
 def first_part(c: ColumnOrName, delim: str = ",") -> Column:
     """Text before the first delimiter; the whole value when there is none."""
     return F.substring_index(_col(c), delim, 1)

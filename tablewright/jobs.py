@@ -232,6 +232,10 @@ def discounted_order_lines(spark, data_dir):
     return sa.discounted_order_lines(_lines(spark, data_dir))
 
 
+def best_sellers_any_spelling(spark, data_dir):
+    return sa.best_sellers_any_spelling(_lines(spark, data_dir))
+
+
 def pizza_name_variants(spark, data_dir):
     return sa.pizza_name_variants(_lines(spark, data_dir))
 

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions import ANY_SPELLING, compared_by
+
 
 def _names(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -48,6 +50,23 @@ def sum_by(df: DataFrame, keys: str | Sequence[str], measure: str,
         F.coalesce(F.sum(measure), F.lit(0)).cast("bigint").alias(name))
 
 
+def totals_by_spelling(df: DataFrame, key: str, measure: str | None = None, name: str = "n",
+                       collation: str = ANY_SPELLING) -> DataFrame:
+    """Rows, or the sum of ``measure``, per text that ``collation`` tells apart.
+
+    Returns ``key`` in its most frequent spelling (the first of several in binary
+    order), the total as ``name`` and ``n_spellings``.  NULL is a group of its own.
+    Rows are first added up per exact spelling by hash; only the spellings are
+    then sorted and merged, since Spark can't hash collated keys.
+    """
+    rows = F.count(F.lit(1))
+    exact = df.groupBy(F.col(key).alias("spelling")).agg(
+        rows.alias("rows"), (F.coalesce(F.sum(measure), F.lit(0)) if measure else rows).alias("total"))
+    return exact.groupBy(compared_by("spelling", collation).alias("alike")).agg(
+        F.min(F.struct(-F.col("rows"), "spelling")).getField("spelling").alias(key),
+        F.sum("total").cast("bigint").alias(name), F.count(F.lit(1)).alias("n_spellings")).drop("alike")
+
+
 def _order(measure: str, keys: Sequence[str], descending: bool) -> list[Column]:
     first = F.col(measure).desc() if descending else F.col(measure).asc()
     return [first] + [F.col(k).asc() for k in keys]

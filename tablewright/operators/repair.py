@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions import compared_by
+
 
 def group_key(cols: Sequence[str], ignore_case: Sequence[str] = ()) -> Column:
     """One struct column holding the comparison form of ``cols``.
@@ -46,17 +48,18 @@ def peer_donors(df: DataFrame, key: Column, order_col: str, value: str) -> DataF
 
 
 def fill_from_peers(df: DataFrame, key: str, order_col: str, value: str,
-                    ignore_case: bool = False, donor_name: str | None = None) -> DataFrame:
+                    ignore_case: bool = False, donor_name: str | None = None,
+                    collation: str | None = None) -> DataFrame:
     """Fill NULL ``value`` from the lowest-``order_col`` peer row that has one.
 
-    Peers share ``key`` (compared in lower case when ``ignore_case``); a NULL
-    key has no peers.  Rows that already have a value are not joined at all:
+    Peers share ``key`` (compared in lower case when ``ignore_case``, and under
+    ``collation`` if one is given); a NULL key has no peers.  Rows that already have a value are not joined at all:
     only the rows that need a value meet the one-row-per-key donor table, and
     the two parts are put back together with a union, so the row count is
     unchanged.  When ``donor_name`` is given, the donor's id is added under
     that name (NULL for rows that kept their own value or found no donor).
     """
-    key_expr = F.lower(F.col(key)) if ignore_case else F.col(key)
+    key_expr = compared_by(F.lower(F.col(key)) if ignore_case else F.col(key), collation)
     donors = peer_donors(df, key_expr, order_col, value)
     have = df.where(F.col(value).isNotNull())
     need = df.where(F.col(value).isNull()).withColumn("_key", key_expr)

@@ -25,6 +25,7 @@ from tablewright.operators.aggregates import (
     rank_groups,
     sum_by,
     top_k,
+    totals_by_spelling,
     value_counts,
 )
 from tablewright.operators.profile import (
@@ -188,6 +189,12 @@ def discounted_order_lines(lines: DataFrame) -> DataFrame:
                     .alias("discount")))
 
 
+def best_sellers_any_spelling(lines: DataFrame, k: int = 3) -> DataFrame:
+    """Top ``k`` product names by units, whatever their case, accents and trailing spaces."""
+    agg = totals_by_spelling(lines.where(F.col("pizza_name").isNotNull()), "pizza_name", "quantity", "units")
+    return top_k(agg, "units", "pizza_name", k).select("rank", "pizza_name", "units", "n_spellings")
+
+
 def pizza_name_variants(lines: DataFrame) -> DataFrame:
     """Product ids whose name is written more than one way (case, spaces),
     with the lines per spelling; each spelling forms its own group in the
@@ -345,6 +352,17 @@ WHERE unit_price IS NOT NULL AND quantity IS NOT NULL AND total_price IS NOT NUL
   AND total_price <> CAST(unit_price * quantity AS DECIMAL(22,2))
 """
 
+BEST_SELLERS_ANY_SPELLING_SQL = """
+WITH spellings AS (
+  SELECT pizza_name, lower(strip_accents(rtrim(pizza_name, ' '))) AS alike, count(*) AS n, coalesce(sum(quantity), 0) AS units
+  FROM pizza_order_lines WHERE pizza_name IS NOT NULL GROUP BY 1, 2),
+names AS (
+  SELECT first(pizza_name ORDER BY n DESC, pizza_name) AS pizza_name, CAST(sum(units) AS BIGINT) AS units,
+         count(*) AS n_spellings FROM spellings GROUP BY alike)
+SELECT CAST(row_number() OVER (ORDER BY units DESC, pizza_name) AS INTEGER) AS rank, pizza_name, units, n_spellings
+FROM names QUALIFY rank <= 3
+"""
+
 PIZZA_NAME_VARIANTS_SQL = """
 WITH c AS (SELECT pizza_id, pizza_name, count(*) AS n_lines FROM pizza_order_lines
            WHERE pizza_id IS NOT NULL AND pizza_name IS NOT NULL GROUP BY 1, 2)
