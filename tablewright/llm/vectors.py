@@ -10,6 +10,7 @@ enough given their own rounding error.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 
@@ -25,9 +26,9 @@ from tablewright.sources.tables import read_table
 
 MIN_COSINE = 0.98
 
-# Vectors to fit the index on, coarse lists, and groups of dimensions.
+# Vectors to fit the index on, fewest and most coarse lists, and groups of dimensions.
 SAMPLE_ROWS = 20_000
-LISTS = 16
+LISTS = (16, SAMPLE_ROWS // 16)
 SUBSPACES = 8
 
 # Vectors of one list that are compared at once, and vectors placed at once.
@@ -62,10 +63,15 @@ def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a ** 2).sum(axis=1)[:, None] + (b ** 2).sum(axis=1) - 2 * a @ b.T
 
 
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    portions = [points[low:low + PORTION] for low in range(0, len(points), PORTION)]
+    return np.concatenate([_squares(portion, centres).argmin(axis=1) for portion in portions])
+
+
 def _k_means(points: np.ndarray, size: int, rounds: int = 12) -> np.ndarray:
     centres = points[np.random.default_rng(5).permutation(len(points))[:size]]
     for _ in range(rounds):
-        nearest = _squares(points, centres).argmin(axis=1)
+        nearest = _nearest(points, centres)
         count = np.bincount(nearest, minlength=len(centres))
         total = np.zeros_like(centres)
         np.add.at(total, nearest, points)
@@ -73,25 +79,41 @@ def _k_means(points: np.ndarray, size: int, rounds: int = 12) -> np.ndarray:
     return centres
 
 
-def fit(sample: np.ndarray) -> Quantiser:
+def lists_for(rows: int) -> int:
+    """How many lists an index of ``rows`` vectors gets.
+
+    With more lists a vector is compared with a smaller share of the others, but
+    is sent to more places.  The number grows with the square root of the table.
+    """
+    return min(max(math.isqrt(rows) // 8, LISTS[0]), LISTS[1])
+
+
+def fit(sample: np.ndarray, lists: int = LISTS[0]) -> Quantiser:
     """Fit the lists and the code entries to a sample of vectors of length 1."""
-    centroids = _k_means(sample, LISTS)
-    residuals = sample - centroids[_squares(sample, centroids).argmin(axis=1)]
+    centroids = _k_means(sample, lists)
+    residuals = sample - centroids[_nearest(sample, centroids)]
     width = -(-sample.shape[1] // SUBSPACES)
     cutter = Quantiser(centroids, np.zeros((SUBSPACES, 1, width)))
     return Quantiser(centroids, np.stack([_k_means(part, 256) for part in cutter.parts(residuals)]))
 
 
-def lists_in_reach(vectors: np.ndarray, centroids: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+def distances(centroids: np.ndarray) -> np.ndarray:
+    """The distance between each two centroids."""
+    return np.sqrt(np.maximum(_squares(centroids, centroids), 0))
+
+
+def lists_in_reach(vectors: np.ndarray, centroids: np.ndarray, apart: np.ndarray,
+                   reach: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of vector and list that may hold a vector within ``reach`` of it.
 
+    ``apart`` holds the distances between the centroids.
+
     A neighbour is in another list only if it lies beyond the plane halfway
     between the two centroids.
     """
     distance = _squares(vectors, centroids)
     home = distance.argmin(axis=1)
-    apart = np.sqrt(np.maximum(_squares(centroids, centroids), 0))[home]
-    return np.nonzero(distance - distance[np.arange(len(home)), home][:, None] <= 2 * reach * apart + 1e-9)
+    return np.nonzero(distance - distance[np.arange(len(home)), home][:, None] <= 2 * reach * apart[home] + 1e-9)
 
 
 def _rows(column: pa.Array) -> np.ndarray:
@@ -109,13 +131,14 @@ def _placed(distinct: DataFrame, quantiser: Quantiser, reach: float) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = Quantiser(*sent.value)
+        apart = distances(index.centroids)
         for batch in batches:
             for low in range(0, batch.num_rows, PORTION):
                 part = batch.slice(low, PORTION)
                 given = _rows(part.column("embedding"))
                 vectors = _unit(given)
                 home = _squares(vectors, index.centroids).argmin(axis=1)
-                row, visited = lists_in_reach(vectors, index.centroids, reach)
+                row, visited = lists_in_reach(vectors, index.centroids, apart, reach)
                 row, place = np.append(np.arange(len(home)), row), np.append(home, visited)
                 taken = part.select(["label", "vec_id", "copies"]).take(pa.array(row))
                 yield pa.RecordBatch.from_arrays([
@@ -164,9 +187,16 @@ def near_in_tile(queries: np.ndarray, stored: np.ndarray, centroid: np.ndarray,
 
 
 def _tile_links(tiles: DataFrame, quantiser: Quantiser, min_cosine: float, number: type) -> DataFrame:
-    """Per tile pair: how many vectors each query links to, and links that join what is near."""
-    stored = tiles.where("stored").select("label", "list", *[F.col(c).alias(f"s_{c}") for c in ("ids", "copies", "vectors")])
-    visits = tiles.where("NOT stored").select("label", "list", "ids", "vectors")
+    """Per tile pair: how many vectors each query links to, and links that join what is near.
+
+    Pairs are dealt out evenly, so those of one large list are compared in many tasks.
+    """
+    stored = tiles.where("stored").select("label", "list", *[F.col(c).alias(f"s_{c}") for c in ("part", "ids", "copies", "vectors")])
+    visits = tiles.where("NOT stored").select("label", "list", "part", "ids", "vectors")
+    pairs = visits.select("label", "list", "part").join(stored.select("label", "list", "s_part"), ["label", "list"])
+    cores = tiles.sparkSession.sparkContext.defaultParallelism
+    dealt = pairs.join(visits, ["label", "list", "part"]).join(stored, ["label", "list", "s_part"]).repartition(
+        max(4 * cores, int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     sent = tiles.sparkSession.sparkContext.broadcast(astuple(quantiser))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +222,7 @@ def _tile_links(tiles: DataFrame, quantiser: Quantiser, min_cosine: float, numbe
                     pa.concat_arrays([pa.nulls(len(hit), pa.int64()), pa.array(everyone[label[moved]])]),
                     pa.concat_arrays([pa.array(links[hit]), none])], ["a", "b", "links"])
 
-    return visits.join(stored, ["label", "list"]).select("list", "ids", "vectors", "s_ids", "s_copies", "s_vectors").mapInArrow(
+    return dealt.select("list", "ids", "vectors", "s_ids", "s_copies", "s_vectors").mapInArrow(
         run, "a bigint, b bigint, links bigint")
 
 
@@ -217,7 +247,7 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     sample = groups.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("embedding").toArrow()["embedding"]
     if not len(sample):
         return vectors.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
-    quantiser = fit(_unit(_rows(sample.combine_chunks())))
+    quantiser = fit(_unit(_rows(sample.combine_chunks())), lists_for(groups.count()))
     placed = materialise(_placed(groups, quantiser, np.sqrt(2 - 2 * min_cosine)), "vector-lists")
     tiles = materialise(_packed(placed), "vector-tiles")
     found = materialise(_tile_links(tiles, quantiser, min_cosine, number), "vector-links", batch_rows=4)

@@ -6,6 +6,7 @@ All texts and vectors are made up for the tests.
 import random
 
 import numpy as np
+import pytest
 
 from tablewright.llm import quality, toxicity, vectors
 from tests.conftest import data_dir
@@ -60,7 +61,20 @@ def test_one_label_or_none():
     assert toxicity.train([], []).bias < 0 and quality.train(["a"], [1]).bias[0] > 0
 
 
-def test_near_vectors_match_brute_force(spark):
+def test_larger_tables_visit_a_smaller_share_of_the_lists():
+    points = np.random.default_rng(3).normal(size=(20_000, 24))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    shares = []
+    for rows in (1_000, 1_000_000, 100_000_000):
+        lists = vectors.lists_for(rows)
+        centroids = vectors.fit(points, lists).centroids
+        shares.append(len(vectors.lists_in_reach(points[:500], centroids, vectors.distances(centroids), 0.2)[0]) / 500 / lists)
+    assert shares[0] > 2 * shares[1] > 4 * shares[2]
+
+
+@pytest.mark.parametrize("tile", [vectors.TILE, 3])
+def test_near_vectors_match_brute_force(spark, monkeypatch, tile):
+    monkeypatch.setattr(vectors, "TILE", tile)
     rng = np.random.default_rng(2)
     base = rng.normal(size=(40, 12))
     points = np.concatenate([base, base[:20] + rng.normal(scale=0.06, size=(20, 12)), base[:5], 3 * base[5:8]])
