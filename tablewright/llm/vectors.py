@@ -152,19 +152,23 @@ def _placed(distinct: DataFrame, quantiser: Quantiser, reach: float) -> DataFram
 
 
 def _packed(placed: DataFrame) -> DataFrame:
-    """Pack the vectors of a label and list into tiles of bounded size."""
+    """Pack the vectors of a label and list into tiles of bounded size.
+
+    Tiles are grouped by one column of their own, so that Spark deals out the
+    tiles and not whole lists.
+    """
     keys = ["label", "list", "stored"]
-    parts = placed.groupBy(*keys).agg(F.ceil(F.count("*") / TILE).alias("parts"))
+    parts = materialise(placed.groupBy(*keys).agg(F.ceil(F.count("*") / TILE).alias("parts")), "tile-counts")
     dealt = placed.join(parts, keys).withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
 
-    def pack(key: tuple, table: pa.Table) -> pa.Table:
-        own = {name: pa.array([k.as_py()], table.schema.field(name).type) for name, k in zip([*keys, "part"], key)}
+    def pack(table: pa.Table) -> pa.Table:
+        own = {name: table[name].slice(0, 1) for name in [*keys, "part"]}
         return pa.table({**own, "ids": [table["vec_id"].to_numpy().tobytes()],
                          "copies": [table["copies"].to_numpy().tobytes()],
                          "vectors": [b"".join(table["vector"].to_pylist())]})
 
     kind = placed.schema["label"].dataType.simpleString()
-    return dealt.drop("parts").groupBy(*keys, "part").applyInArrow(
+    return dealt.drop("parts").withColumn("tile", F.struct(*keys, "part")).groupBy("tile").applyInArrow(
         pack, f"label {kind}, list int, stored boolean, part int, ids binary, copies binary, vectors binary")
 
 
