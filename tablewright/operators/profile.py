@@ -16,6 +16,11 @@ from pyspark.sql import types as T
 
 from tablewright.operators.quantiles import exact_quantiles
 
+# Parts in which whole rows are compared.  Up to 200, Spark writes a shuffle's rows
+# straight to files (spark.shuffle.sort.bypassMergeThreshold); beyond, each task first
+# gathers and sorts them in memory.
+COMPARED_PARTS = 200
+
 
 def _rows(wide: DataFrame, structs: list) -> DataFrame:
     return wide.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
@@ -75,11 +80,13 @@ def missing_counts(df: DataFrame) -> DataFrame:
 def duplicate_count(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Rows that repeat an earlier row: rows minus distinct rows.
 
-    Grouping on all compared columns treats NULLs as equal and is reduced
-    map-side, so a heavily repeated row never concentrates in one task.
+    Grouping on all compared columns treats NULLs as equal.  Equal rows are
+    brought together first, so a task holds the distinct rows of one part of
+    the table, not those of its whole input split.  Copies of one row add to a
+    count and take no memory.
     """
-    cols = list(subset) if subset else df.columns
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in cols]).count()
+    cols = [F.col(f"`{c}`") for c in (subset or df.columns)]
+    groups = df.repartition(COMPARED_PARTS, *cols).groupBy(*cols).count()
     return groups.agg(
         F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
 

@@ -1,6 +1,7 @@
 """Physical plans of the main jobs: no pairwise joins, no row-at-a-time
 Python, and scans that read only the needed columns."""
 
+from tablewright.operators.profile import duplicate_count
 from tablewright.plans import property_cleaning as pc
 from tablewright.plans import sales_analysis as sa
 from tablewright.sources.tables import read_table
@@ -35,3 +36,11 @@ def test_partial_aggregation_before_shuffle(spark):
     df = sa.units_by_hour(read_table(spark, data_dir("sf0.01"), "pizza_order_lines"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("HashAggregate") >= 2
+
+
+def test_whole_rows_are_counted_only_after_equal_ones_are_brought_together(spark):
+    rows = [(1, "a"), (1, "a"), (1, None), (1, None), (1, None), (None, "a"), (2, "b")]
+    repeated = duplicate_count(spark.createDataFrame(rows, "id int, name string"))
+    assert repeated.first()[0] == 3
+    shuffles = plan_of(repeated).split("Exchange hashpartitioning")
+    assert len(shuffles) == 2 and "Aggregate" not in shuffles[1]
